@@ -10,10 +10,12 @@ tables write them under the session's warehouse folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starwright.plans import reports, staging, warehouse
-from starwright.session import warehouse_dir
-from starwright.sources.tables import publish, read_table
+from starwright.plans import audits, feed_reports, incremental, refresh, reports, staging, warehouse
+from starwright.plans.schema import TABLES
+from starwright.session import new_run_id, warehouse_dir
+from starwright.sources.tables import clustered_write, publish, read_table, register
 
 PUBLISH_FOLDER = "car_sales"
 
@@ -49,7 +51,7 @@ def _built(spark: SparkSession, folder: str) -> warehouse.Warehouse:
 
 
 def _build_and_write(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    table = _built(spark, folder).tables()[name]
+    table = _built(spark, folder).table(name)
     paths = publish(spark, {name: table}, publish_root(spark))
     return spark.read.parquet(paths[name])
 
@@ -214,3 +216,113 @@ def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_outliers_by_model(_t(spark, folder, "dw_fact_sales"), _t(spark, folder, "dw_dim_car"))
+
+
+# ------------------------------------------------------------- feed reports
+
+
+def feed_redelivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.redelivery_dedup(_t(spark, folder, "sale_feed"))
+
+
+def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.feed_profile(_t(spark, folder, "sale_feed"))
+
+
+def schema_conformance_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.schema_conformance_audit(_t(spark, folder, "sale_feed"))
+
+
+def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.late_row_report(_t(spark, folder, "sale_feed"))
+
+
+def customer_income_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 income history per document number, written as table customer_income_history."""
+    history = feed_reports.customer_income_history(staging.clean_sales(_t(spark, folder, "sale_feed"), keep_received_at=True))
+    paths = publish(spark, {"customer_income_history": history}, publish_root(spark))
+    return spark.read.parquet(paths["customer_income_history"])
+
+
+def dealer_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.dealer_name_conflicts(staging.clean_sales(_t(spark, folder, "sale_feed")))
+
+
+def car_ident_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.car_ident_conflicts(staging.clean_sales(_t(spark, folder, "sale_feed")))
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _built(spark, folder)
+    return feed_reports.revenue_reconciliation(wh.staging, wh.table("fact_sales"), wh.table("dim_time"))
+
+
+def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows from the raw archived CSV lines; set-aside lines are written as csv_quarantine."""
+    accepted, rejected = staging.csv_feed_ingest(_t(spark, folder, "feed_lines"))
+    paths = publish(spark, {"csv_staging": accepted, "csv_quarantine": rejected}, publish_root(spark))
+    return spark.read.parquet(paths["csv_staging"])
+
+
+# ------------------------------------------------------------------- audits
+
+
+def _snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, folder, f"dw_{name}") for name in warehouse.TABLE_NAMES}
+
+
+def key_uniqueness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.key_uniqueness_audit(_snapshot(spark, folder)).withColumn(
+        "table_name", F.concat(F.lit("dw_"), F.col("table_name"))
+    )
+
+
+def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.orphan_key_audit(_snapshot(spark, folder)).select(
+        F.concat(F.lit("dw_"), F.col("fact_table")).alias("fact_table"), "fk_column",
+        F.concat(F.lit("dw_"), F.col("dim_table")).alias("dim_table"), "orphan_rows", "orphan_keys",
+    )
+
+
+def null_member_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.null_member_usage(_snapshot(spark, folder)).select(
+        F.concat(F.lit("dw_"), F.col("fact_table")).alias("fact_table"),
+        F.concat(F.lit("dw_"), F.col("dim_table")).alias("dim_table"), "rows",
+    )
+
+
+def ambiguous_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.ambiguous_key_report(
+        _t(spark, folder, "dw_dim_customer"), _t(spark, folder, "dw_dim_car"), _t(spark, folder, "dw_fact_sales")
+    )
+
+
+# -------------------------------------------------------------- publishing
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full, checked reload of the eight tables from the feed; returns row counts per table."""
+    summary, _ = refresh.warehouse_refresh(spark, _t(spark, folder, "sale_feed"), publish_root(spark))
+    return summary
+
+
+def clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the snapshot tables organised by their lookup columns; returns rows per table."""
+    root = f"{publish_root(spark)}/clustered/{new_run_id()}"
+    counts = []
+    for name in warehouse.TABLE_NAMES:
+        path = f"{root}/dw_{name}"
+        clustered_write(_t(spark, folder, f"dw_{name}"), path, TABLES[name].lookup_columns)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(f"dw_{name}").alias("table_name"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into a working copy of the snapshot; returns rows before and added per table."""
+    root = f"{publish_root(spark)}/incremental/{new_run_id()}"
+    register(spark, root, {name: f"{folder.rstrip('/')}/dw_{name}.parquet" for name in warehouse.TABLE_NAMES})
+    out = incremental.incremental_warehouse_load(spark, _t(spark, folder, "sale_feed"), root)
+    return out.withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))

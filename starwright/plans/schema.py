@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 # The fifteen CSV fields of a feed line, as named in the feed header, and the
@@ -67,10 +68,9 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return [part.strip().split(" ")[0] for part in self.ddl.split(",")]
+        return [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", self.ddl)]
 
 
-_VARCHAR_255 = 255
 DIM_TIME = Table(
     "dim_time", "date_id", "date_id bigint, date date, year int, month int, day int, quarter int",
     lookup_columns=(("date",),),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_parts, is_bad_date, parse_feed_date
 from starwright.functions.numbers import MONEY, bin_values, is_int32_text, is_money_text, parse_int32
 from starwright.functions.text import clean_text, recode
+from starwright.sources.csv_feed import bind_fields
 from starwright.plans.schema import (
     ACTIVITY_TYPE,
     FEED_FIELDS,
@@ -144,3 +145,16 @@ def clean_sales(feed: DataFrame, keep_received_at: bool = False) -> DataFrame:
     if keep_received_at:
         return staged
     return staged.select(*STAGING_COLUMNS)
+
+
+def csv_feed_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw CSV lines to staging rows, plus every set-aside line with its reason.
+
+    Lines with too many fields are set aside first; the others pass the same
+    validation and cleaning as parsed feed lines.
+    """
+    fields, malformed = bind_fields(lines)
+    checked = normalized_fields(fields).withColumn("reason", reason_column())
+    accepted = typed_staging(checked.where(F.col("reason").isNull()).drop("reason")).select(*STAGING_COLUMNS)
+    rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason").unionByName(malformed)
+    return accepted, rejected

@@ -14,8 +14,6 @@ staging x car and the car fact staging x customer.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,19 +50,41 @@ def dim_dealer(staging: DataFrame) -> DataFrame:
     return _dimension(staging, DEALER_ATTRS, "dealer_no", DEALER_ATTRS)
 
 
-@dataclass
 class Dimensions:
-    time: DataFrame
-    customer: DataFrame
-    car: DataFrame
-    dealer: DataFrame
+    """The four dimensions of one staging table, each built (and numbered) on first use."""
+
+    def __init__(self, staging: DataFrame):
+        self.staging = staging
+        self._built: dict[str, DataFrame] = {}
+        self._builders = {"dim_time": dim_time, "dim_customer": dim_customer, "dim_car": dim_car, "dim_dealer": dim_dealer}
+
+    def get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name](self.staging)
+        return self._built[name]
+
+    @property
+    def time(self) -> DataFrame:
+        return self.get("dim_time")
+
+    @property
+    def customer(self) -> DataFrame:
+        return self.get("dim_customer")
+
+    @property
+    def car(self) -> DataFrame:
+        return self.get("dim_car")
+
+    @property
+    def dealer(self) -> DataFrame:
+        return self.get("dim_dealer")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {"dim_time": self.time, "dim_customer": self.customer, "dim_car": self.car, "dim_dealer": self.dealer}
+        return {name: self.get(name) for name in self._builders}
 
 
 def build_dimensions(staging: DataFrame) -> Dimensions:
-    return Dimensions(dim_time(staging), dim_customer(staging), dim_car(staging), dim_dealer(staging))
+    return Dimensions(staging)
 
 
 class FactResolver:
@@ -152,24 +172,35 @@ def fact_cars(resolver: FactResolver) -> DataFrame:
     return _fact(resolver.with_customer, "car_id", cols)
 
 
-@dataclass
+FACT_BUILDERS = {
+    "fact_sales": fact_sales,
+    "fact_customer_activity": fact_customer_activity,
+    "fact_dealers": fact_dealers,
+    "fact_cars": fact_cars,
+}
+TABLE_NAMES = ["dim_time", "dim_customer", "dim_car", "dim_dealer", *FACT_BUILDERS]
+
+
 class Warehouse:
-    dims: Dimensions
-    facts: dict[str, DataFrame]
+    """The eight tables of one staging table; each is built on first use and then reused."""
+
+    def __init__(self, staging: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+        self.staging = staging
+        self.dims = Dimensions(staging)
+        self.resolver = FactResolver(staging, self.dims, broadcast_rows)
+        self._facts: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name.startswith("dim_"):
+            return self.dims.get(name)
+        if name not in self._facts:
+            self._facts[name] = FACT_BUILDERS[name](self.resolver)
+        return self._facts[name]
 
     def tables(self) -> dict[str, DataFrame]:
-        return {**self.dims.as_dict(), **self.facts}
+        return {name: self.table(name) for name in TABLE_NAMES}
 
 
 def build_warehouse(staging: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Warehouse:
-    """All eight tables from one staging table, which is materialised once and shared."""
-    staging = materialize(staging)
-    dims = build_dimensions(staging)
-    resolver = FactResolver(staging, dims, broadcast_rows)
-    facts = {
-        "fact_sales": fact_sales(resolver),
-        "fact_customer_activity": fact_customer_activity(resolver),
-        "fact_dealers": fact_dealers(resolver),
-        "fact_cars": fact_cars(resolver),
-    }
-    return Warehouse(dims, facts)
+    """The warehouse of one staging table, which is materialised once and shared by all tables."""
+    return Warehouse(materialize(staging), broadcast_rows)

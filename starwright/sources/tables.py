@@ -29,8 +29,23 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, run_id: str | None = None) -> dict[str, str]:
-    """Write ``tables`` under ``root`` as one run and make them current together."""
+def _commit(spark: SparkSession, root: str, run_id: str, paths: Mapping[str, str], mode: str) -> None:
+    entries = spark.createDataFrame(
+        [(run_id, name, path, mode) for name, path in paths.items()],
+        "run_id string, table_name string, path string, mode string",
+    ).withColumn("published_at", F.current_timestamp())
+    entries.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{MANIFEST}")
+
+
+def publish(
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, run_id: str | None = None, mode: str = "replace"
+) -> dict[str, str]:
+    """Write ``tables`` under ``root`` as one run and commit them together.
+
+    With ``mode='replace'`` each table's new folder replaces its current
+    content; with ``mode='append'`` it is added to it. The commit is a single
+    manifest write after all tables were written.
+    """
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
     paths = {}
@@ -38,27 +53,44 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, run
         path = f"{root}/{name}/run={run_id}"
         df.write.mode("errorifexists").parquet(path)
         paths[name] = path
-    entries = spark.createDataFrame(
-        [(run_id, name, path) for name, path in paths.items()], "run_id string, table_name string, path string"
-    ).withColumn("published_at", F.current_timestamp())
-    entries.coalesce(1).write.mode("append").json(f"{root}/{MANIFEST}")
+    _commit(spark, root, run_id, paths, mode)
     return paths
 
 
-def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Current path of every published table: the latest run that published it."""
-    manifest = spark.read.schema("run_id string, table_name string, path string, published_at timestamp").json(
-        f"{root.rstrip('/')}/{MANIFEST}"
+def register(spark: SparkSession, root: str, paths: Mapping[str, str], run_id: str | None = None) -> None:
+    """Make existing Parquet folders the current content of tables under ``root``, without copying."""
+    _commit(spark, root, run_id or new_run_id(), paths, "replace")
+
+
+def current_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Folders making up each table: its latest replacing run and every run appended after it."""
+    manifest = spark.read.schema(
+        "run_id string, table_name string, path string, mode string, published_at timestamp"
+    ).json(f"{root.rstrip('/')}/{MANIFEST}")
+    entries = sorted(
+        (r["table_name"], r["run_id"], r["path"], r["mode"])
+        for r in manifest.select("table_name", "run_id", "path", "mode").collect()
     )
-    latest = manifest.groupBy("table_name").agg(F.max(F.struct("run_id", "path")).alias("m"))
-    return {r["table_name"]: r["m"]["path"] for r in latest.collect()}
+    out: dict[str, list[str]] = {}
+    for name, _, path, mode in entries:
+        if mode == "replace" or name not in out:
+            out[name] = [path]
+        else:
+            out[name].append(path)
+    return out
+
+
+def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each table's latest replacing run (tables without appended runs)."""
+    return {name: paths[-1] for name, paths in current_paths(spark, root).items()}
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    paths = published_paths(spark, root)
+    """Current content of table ``name`` published under ``root``."""
+    paths = current_paths(spark, root)
     if name not in paths:
         raise KeyError(f"table {name} has not been published under {root}")
-    return spark.read.parquet(paths[name])
+    return spark.read.parquet(*paths[name])
 
 
 def clustered_write(df: DataFrame, path: str, lookup_columns: Sequence[Sequence[str]], mode: str = "errorifexists") -> None:
