@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.plans import audits, feed_reports, incremental, refresh, reports, staging, warehouse
+from starwright.plans import audits, feed_reports, incremental, learning, refresh, reports, staging, warehouse
 from starwright.plans.schema import TABLES
 from starwright.session import new_run_id, warehouse_dir
+from starwright.sources import jdbc
 from starwright.sources.tables import clustered_write, publish, read_table, register
 
 PUBLISH_FOLDER = "car_sales"
@@ -326,3 +327,102 @@ def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     register(spark, root, {name: f"{folder.rstrip('/')}/dw_{name}.parquet" for name in warehouse.TABLE_NAMES})
     out = incremental.incremental_warehouse_load(spark, _t(spark, folder, "sale_feed"), root)
     return out.withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))
+
+
+# --------------------------------------------------------------------- jdbc
+
+EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def _embedded_url(name: str) -> str:
+    """An in-process, in-memory Derby database: no server and no port."""
+    return f"jdbc:derby:memory:{name};create=true"
+
+
+def publish_snapshot_jdbc(spark: SparkSession, folder: str, url: str, properties: dict, embedded: bool) -> DataFrame:
+    counts = []
+    for name in warehouse.TABLE_NAMES:
+        jdbc.write_jdbc(_t(spark, folder, f"dw_{name}"), TABLES[name], name, url, properties, text_as_clob=embedded)
+        counts.append(
+            jdbc.read_jdbc(spark, url, name, properties=properties).agg(F.count(F.lit(1)).alias("rows_written"))
+            .select(F.lit(name).alias("table_name"), "rows_written")
+        )
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def warehouse_publish_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Publish the snapshot tables to a database; returns the rows each database table holds.
+
+    Without ``url`` the target is an in-process, in-memory Derby database.
+    """
+    embedded = url is None
+    url = url or _embedded_url(f"car_sales_{new_run_id().replace('-', '_')}")
+    props = properties if properties is not None else (EMBEDDED_DRIVER if embedded else {})
+    return publish_snapshot_jdbc(spark, folder, url, props, embedded)
+
+
+def warehouse_extract_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Read the published tables back in parallel key ranges; per table rows, partitions and equality with the source.
+
+    Without ``url`` the snapshot is first published to an in-process Derby database.
+    """
+    embedded = url is None
+    if embedded:
+        url = _embedded_url(f"car_sales_{new_run_id().replace('-', '_')}")
+        props = EMBEDDED_DRIVER
+        publish_snapshot_jdbc(spark, folder, url, props, True).collect()
+    else:
+        props = properties or {}
+    parts = []
+    for name in warehouse.TABLE_NAMES:
+        source = _t(spark, folder, f"dw_{name}")
+        extracted = jdbc.read_jdbc(spark, url, name, TABLES[name].key, 4, props).select(*source.columns)
+        parts.append(_extract_summary(name, extracted, source))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _extract_summary(name: str, extracted: DataFrame, source: DataFrame) -> DataFrame:
+    """rows read, read partitions and whether the rows equal the source's, in one aggregate."""
+    cols = source.columns
+    diff = extracted.exceptAll(source.select(*cols)).unionByName(source.select(*cols).exceptAll(extracted))
+    flags = extracted.select(F.lit(1).alias("_r"), F.lit(0).alias("_d")).unionByName(
+        diff.select(F.lit(0).alias("_r"), F.lit(1).alias("_d"))
+    )
+    return flags.agg(F.sum("_r").alias("rows"), F.sum("_d").alias("_diff")).select(
+        F.lit(name).alias("table_name"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.lit(extracted.rdd.getNumPartitions()).alias("read_partitions"),
+        (F.coalesce(F.col("_diff"), F.lit(0)) == 0).alias("same_as_source"),
+    )
+
+
+# ----------------------------------------------------------------- learning
+
+
+def _model_root(spark: SparkSession) -> str:
+    return f"{publish_root(spark)}/models/{new_run_id()}"
+
+
+def price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the price model on sales whose sale_id is not divisible by 5, save it, and score every sale."""
+    sales = learning.priced_sales(_t(spark, folder, "dw_fact_sales"), _t(spark, folder, "dw_dim_car"), _t(spark, folder, "dw_dim_time"))
+    model = learning.fit_price_model(sales)
+    model.write().save(f"{_model_root(spark)}/price_model")
+    return learning.score_prices(model, sales)
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.monthly_sales_forecast(_t(spark, folder, "dw_fact_cars"), _t(spark, folder, "dw_dim_time"))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    features = learning.customer_features(
+        _t(spark, folder, "dw_fact_sales"), _t(spark, folder, "dw_dim_customer"), _t(spark, folder, "dw_dim_car")
+    )
+    return learning.customer_segments(features)
