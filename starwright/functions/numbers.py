@@ -28,7 +28,7 @@ def is_money_text(c: Column | str) -> Column:
 def parse_money(c: Column | str) -> Column:
     """Text to ``decimal(18,2)``; null when the text is not an accepted amount."""
     c = _col(c)
-    return F.when(is_money_text(c), c.cast(MONEY))
+    return F.when(is_money_text(c), c.try_cast(MONEY))
 
 
 def is_integer_text(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def is_int32_text(c: Column | str) -> Column:
     # Strip leading zeros so a long zero-padded number still parses; more than
     # ten significant digits is out of range without parsing.
     digits = F.regexp_replace(F.regexp_replace(c, r"^-", ""), r"^0+(?=\d)", "")
-    value = F.when(F.length(digits) <= 10, digits.cast("bigint"))
+    value = F.when(F.length(digits) <= 10, digits.try_cast("bigint"))
     value = F.when(c.startswith("-"), -value).otherwise(value)
     return is_integer_text(c) & value.between(INT32_MIN, INT32_MAX)
 
@@ -50,7 +50,7 @@ def parse_int32(c: Column | str) -> Column:
     """Text to ``int``; null when the text is not an integer within the 32-bit range."""
     c = _col(c)
     digits = F.regexp_replace(F.regexp_replace(c, r"^-", ""), r"^0+(?=\d)", "")
-    value = F.when(F.length(digits) <= 10, digits.cast("bigint"))
+    value = F.when(F.length(digits) <= 10, digits.try_cast("bigint"))
     value = F.when(c.startswith("-"), -value).otherwise(value)
     return F.when(is_integer_text(c) & value.between(INT32_MIN, INT32_MAX), value.cast("int"))
 

@@ -245,9 +245,9 @@ def new_vs_returning_by_month(
 ) -> DataFrame:
     """Per month, active customers split into first-time and returning buyers."""
     per = fact_customer_activity.select("document_number", "date_id").distinct()
-    t = _dim(dim_time.select("date_id", "year", "month"), broadcast_rows)
+    t = _dim(dim_time.select("date_id", "date", "year", "month"), broadcast_rows)
     active = (
-        per.join(t, "date_id").where(F.col("year").isNotNull() & F.col("month").isNotNull())
+        per.join(t, "date_id").where(F.col("date").isNotNull())
         .select("document_number", "year", "month", month_index("year", "month").alias("_i")).distinct()
     )
     first = active.groupBy("document_number").agg(F.min("_i").alias("_first"))

@@ -108,7 +108,7 @@ def quarantine_with_fields(feed: DataFrame) -> DataFrame:
 
 def typed_staging(normalized: DataFrame) -> DataFrame:
     """Cast accepted, normalised fields to staging types and derive dates, bands and tag."""
-    income = F.col("annual_income").cast(MONEY)
+    income = F.col("annual_income").try_cast(MONEY)
     parts = date_parts(F.col("date"))
     staged = normalized.select(
         *LINE_KEY,
@@ -119,7 +119,7 @@ def typed_staging(normalized: DataFrame) -> DataFrame:
         F.col("gender"),
         income.alias("annual_income"),
         *[F.col(c) for c in ("car_ident", "company", "model", "engine", "transmission", "color", "body_style", "dealer_name", "dealer_region")],
-        F.col("price_usd").cast(MONEY).alias("price"),
+        F.col("price_usd").try_cast(MONEY).alias("price"),
     )
     return staged.select(
         *LINE_KEY,
