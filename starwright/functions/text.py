@@ -37,9 +37,13 @@ MISSING_VALUE_TOKENS = (
     "-1.#QNAN",
 )
 
-# Leading or trailing white space in the sense of Python's ``str.strip``:
-# Unicode white space plus the ASCII file, group, record and unit separators.
-_OUTER_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space in the sense of Python's ``str.strip``: the Unicode White_Space
+# characters plus the ASCII file, group, record and unit separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -59,8 +63,8 @@ def is_missing(c: Column | str, tokens: Iterable[str] = MISSING_VALUE_TOKENS) ->
 
 
 def trim_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (``F.trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _OUTER_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space (plain ``F.trim`` only removes spaces)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def clean_text(c: Column | str) -> Column:

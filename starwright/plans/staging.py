@@ -35,8 +35,13 @@ REASONS = ["bad_date", "bad_document_number", "bad_number", "bad_gender", "too_l
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): rows sharing that key are verbatim copies."""
-    return feed.dropDuplicates(LINE_KEY)
+    """One row per (source_file, line_no).
+
+    Rows sharing that key are verbatim copies, so removing whole-row
+    duplicates is enough; it runs as a hash aggregate combined on the map side
+    (a keyed ``dropDuplicates`` would sort every row to pick a first value).
+    """
+    return feed.distinct()
 
 
 def normalized_fields(feed: DataFrame) -> DataFrame:
@@ -89,9 +94,15 @@ def reason_column() -> Column:
     return out
 
 
-def validated(feed: DataFrame) -> DataFrame:
-    """Distinct lines with normalised fields and a ``reason`` column (null = accepted)."""
-    return normalized_fields(distinct_lines(feed)).withColumn("reason", reason_column())
+def validated(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Distinct lines with normalised fields and a ``reason`` column (null = accepted).
+
+    With ``keep_raw`` the untouched fields ride along as ``_raw_<field>``.
+    """
+    lines = distinct_lines(feed)
+    if keep_raw:
+        lines = lines.select("*", *[F.col(c).alias(f"_raw_{c}") for c in FEED_FIELDS])
+    return normalized_fields(lines).withColumn("reason", reason_column())
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
@@ -101,9 +112,9 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 def quarantine_with_fields(feed: DataFrame) -> DataFrame:
     """Failing lines with their raw fields and reason, for the quarantine table."""
-    bad = quarantine(feed)
-    raw = distinct_lines(feed)
-    return raw.join(bad, LINE_KEY, "inner")
+    bad = validated(feed, keep_raw=True).where(F.col("reason").isNotNull())
+    others = [c for c in feed.columns if c not in FEED_FIELDS]
+    return bad.select(*others, *[F.col(f"_raw_{c}").alias(c) for c in FEED_FIELDS], "reason")
 
 
 def typed_staging(normalized: DataFrame) -> DataFrame:
