@@ -1,12 +1,13 @@
 """Dense, repeatable row numbers and running totals over a global order.
 
 A global ``row_number()`` window runs in a single task and
-``monotonically_increasing_id`` is neither dense nor repeatable. Both
-operators here range-partition the rows on the ordering, materialise them
-with a reliable checkpoint (so the sampled range bounds and the row order are
-fixed for every later read, even after an executor is lost), and then add to
-each row its partition's offset. Only one number per partition reaches the
-driver.
+``monotonically_increasing_id`` alone is neither dense nor repeatable. Both
+operators here range-partition the rows on the ordering, tag each row with its
+partition and position inside it, and materialise the result as Parquet in
+the shared checkpoint folder, so the sampled range bounds are used exactly
+once and every later read sees the same tags, even after an executor is lost.
+Each row then adds its partition's offset. Only one number per partition
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.session import checkpoint_dir
+from starwright.session import checkpoint_dir, new_run_id
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -26,25 +27,38 @@ def _asc(c: Column | str) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    One job computes the rows once; the result has no lineage to recompute
+    after an executor is lost, and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/starwright/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def sorted_checkpoint(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Range-partition and sort ``df`` on ``order_by`` (ascending, nulls last), materialised."""
+def _ranged(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Range-partition and sort ``df`` (ascending, nulls last) and tag rows with partition and position.
+
+    Both tags are computed in the task that receives the sorted partition, so
+    a retried task (which reads the same range-partitioned shuffle output and
+    sorts it on a total order) reproduces them.
+    """
     keys = [_asc(c) for c in order_by]
-    return materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+    pid = F.spark_partition_id()
+    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _PARTITION_BITS)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys).select("*", pid.alias("_rk_pid"), local.alias("_rk_pos"))
 
 
-def _partition_offsets(totals: dict[int, int]) -> Column:
-    """``offset[pid]`` = sum of ``totals`` of all earlier partitions, as a literal lookup."""
+def _offsets_by_pid(totals: dict[int, int]) -> Column:
+    """``offset[_pid]`` = sum of ``totals`` of all earlier partitions, as a literal lookup."""
     n = max(totals) + 1 if totals else 1
     offsets, running = [], 0
     for pid in range(n):
         offsets.append(running)
         running += totals.get(pid, 0)
-    return F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.spark_partition_id() + 1)
+    return F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_rk_pid") + 1)
 
 
 def with_dense_key(df: DataFrame, key: str, order_by: Sequence[Column | str], tiebreak: Sequence[Column | str] = ()) -> DataFrame:
@@ -56,11 +70,9 @@ def with_dense_key(df: DataFrame, key: str, order_by: Sequence[Column | str], ti
     repeatable.
     """
     columns = df.columns
-    ranged = sorted_checkpoint(df, list(order_by) + list(tiebreak))
-    totals = {r[0]: r[1] for r in ranged.groupBy(F.spark_partition_id()).count().collect()}
-    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_BITS)
-    numbered = ranged.select((_partition_offsets(totals) + local + F.lit(1)).alias(key), *columns)
-    return numbered
+    stored = materialize(_ranged(df, list(order_by) + list(tiebreak)))
+    totals = {r[0]: r[1] for r in stored.groupBy("_rk_pid").count().collect()}  # one row per partition
+    return stored.select((_offsets_by_pid(totals) + F.col("_rk_pos") + F.lit(1)).alias(key), *columns)
 
 
 def with_running_total(
@@ -76,18 +88,7 @@ def with_running_total(
     size), and earlier partitions contribute a literal offset.
     """
     weight = F.col(weight) if isinstance(weight, str) else weight
-    ranged = sorted_checkpoint(df.withColumn("_rt_w", weight), order_by)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
-    sums = {r[0]: int(r[1] or 0) for r in ranged.groupBy("_pid").agg(F.sum("_rt_w")).collect()}
-    offsets = _offsets_by_pid(sums)
-    w = Window.partitionBy("_pid").orderBy(*[_asc(c) for c in order_by]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn(total, F.sum("_rt_w").over(w) + offsets).drop("_rt_w", "_pid")
-
-
-def _offsets_by_pid(totals: dict[int, int]) -> Column:
-    n = max(totals) + 1 if totals else 1
-    offsets, running = [], 0
-    for pid in range(n):
-        offsets.append(running)
-        running += totals.get(pid, 0)
-    return F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
+    stored = materialize(_ranged(df.withColumn("_rt_w", weight), order_by))
+    sums = {r[0]: int(r[1] or 0) for r in stored.groupBy("_rk_pid").agg(F.sum("_rt_w")).collect()}  # one row per partition
+    w = Window.partitionBy("_rk_pid").orderBy("_rk_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return stored.withColumn(total, F.sum("_rt_w").over(w) + _offsets_by_pid(sums)).drop("_rt_w", "_rk_pid", "_rk_pos")
