@@ -62,6 +62,7 @@ def lookup(
     spread_by: Sequence[str] = (),
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``take`` columns of ``dim`` onto ``facts`` where ``on`` equals ``dim_on`` (null-safe).
 
@@ -69,7 +70,9 @@ def lookup(
     and line number); they decide the salt of a row of a hot key, so the
     assignment is the same when a task is retried. ``hot_share`` is the share
     of fact rows above which a key is salted; by default one over twice the
-    number of shuffle partitions.
+    number of shuffle partitions. ``key_source`` (default ``facts``) is where
+    key frequencies are counted; pass a materialised table with the same keys
+    to avoid computing ``facts`` an extra time.
     """
     dim_on = list(dim_on or on)
     renamed = [f"_k{i}" for i in range(len(dim_on))]
@@ -87,7 +90,7 @@ def lookup(
     if hot_share is None:
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot_share = 1.0 / (2 * max(partitions, 1))
-    hot = F.broadcast(hot_keys(facts, on, hot_share))
+    hot = F.broadcast(hot_keys(key_source if key_source is not None else facts, on, hot_share))
 
     hot_f = hot.select(*[F.col(c).alias(f"_h{i}") for i, c in enumerate(on)], F.col("_salts").alias("_fs"))
     salted_facts = facts.join(hot_f, _null_safe(facts, hot_f, on, [f"_h{i}" for i in range(len(on))]), "left")

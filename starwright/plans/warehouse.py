@@ -104,7 +104,9 @@ class FactResolver:
         self._with_both = None
 
     def _lookup(self, df, dim, on, take, spread_by=LINE_KEY):
-        return lookup(df, dim, on, take, spread_by=spread_by, broadcast_rows=self.broadcast_rows)
+        # Key frequencies come from the materialised staging rows: a hot key
+        # there is hot in every fact built from them.
+        return lookup(df, dim, on, take, spread_by=spread_by, broadcast_rows=self.broadcast_rows, key_source=self.staging)
 
     @property
     def base(self) -> DataFrame:
