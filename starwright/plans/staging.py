@@ -35,13 +35,13 @@ REASONS = ["bad_date", "bad_document_number", "bad_number", "bad_gender", "too_l
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no).
+    """One row per (source_file, line_no); rows sharing that key are verbatim copies.
 
-    Rows sharing that key are verbatim copies, so removing whole-row
-    duplicates is enough; it runs as a hash aggregate combined on the map side
-    (a keyed ``dropDuplicates`` would sort every row to pick a first value).
+    Keyed de-duplication combines copies on the map side, so a line repeated
+    many times costs one row per task in the shuffle. (A whole-row
+    ``distinct`` hashes every wide text column and measured slower.)
     """
-    return feed.distinct()
+    return feed.dropDuplicates(LINE_KEY)
 
 
 def normalized_fields(feed: DataFrame) -> DataFrame:

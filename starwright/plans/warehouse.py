@@ -14,6 +14,9 @@ staging x car and the car fact staging x customer.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +58,15 @@ class Dimensions:
 
     def __init__(self, staging: DataFrame):
         self.staging = staging
+        self._lock = threading.RLock()
         self._built: dict[str, DataFrame] = {}
         self._builders = {"dim_time": dim_time, "dim_customer": dim_customer, "dim_car": dim_car, "dim_dealer": dim_dealer}
 
     def get(self, name: str) -> DataFrame:
-        if name not in self._built:
-            self._built[name] = self._builders[name](self.staging)
-        return self._built[name]
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = self._builders[name](self.staging)
+            return self._built[name]
 
     @property
     def time(self) -> DataFrame:
@@ -98,6 +103,7 @@ class FactResolver:
         self.staging = staging
         self.dims = dims
         self.broadcast_rows = broadcast_rows
+        self._lock = threading.RLock()
         self._base = None
         self._with_car = None
         self._with_customer = None
@@ -111,30 +117,34 @@ class FactResolver:
     @property
     def base(self) -> DataFrame:
         """Staging rows with dealer_no and date_id: each finds exactly one dimension row."""
-        if self._base is None:
-            df = self._lookup(self.staging, self.dims.dealer, DEALER_ATTRS, ["dealer_no"])
-            self._base = self._lookup(df, self.dims.time, ["date"], ["date_id"])
-        return self._base
+        with self._lock:
+            if self._base is None:
+                df = self._lookup(self.staging, self.dims.dealer, DEALER_ATTRS, ["dealer_no"])
+                self._base = self._lookup(df, self.dims.time, ["date"], ["date_id"])
+            return self._base
 
     @property
     def with_car(self) -> DataFrame:
-        if self._with_car is None:
-            self._with_car = self._lookup(self.base, self.dims.car, ["car_ident"], ["car_id"])
-        return self._with_car
+        with self._lock:
+            if self._with_car is None:
+                self._with_car = self._lookup(self.base, self.dims.car, ["car_ident"], ["car_id"])
+            return self._with_car
 
     @property
     def with_customer(self) -> DataFrame:
-        if self._with_customer is None:
-            self._with_customer = self._lookup(self.base, self.dims.customer, ["document_number"], ["customer_id"])
-        return self._with_customer
+        with self._lock:
+            if self._with_customer is None:
+                self._with_customer = self._lookup(self.base, self.dims.customer, ["document_number"], ["customer_id"])
+            return self._with_customer
 
     @property
     def with_both(self) -> DataFrame:
-        if self._with_both is None:
-            self._with_both = self._lookup(
-                self.with_car, self.dims.customer, ["document_number"], ["customer_id"], spread_by=LINE_KEY + ["car_id"]
-            )
-        return self._with_both
+        with self._lock:
+            if self._with_both is None:
+                self._with_both = self._lookup(
+                    self.with_car, self.dims.customer, ["document_number"], ["customer_id"], spread_by=LINE_KEY + ["car_id"]
+                )
+            return self._with_both
 
 
 def _fact(resolved: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -199,7 +209,12 @@ class Warehouse:
             self._facts[name] = FACT_BUILDERS[name](self.resolver)
         return self._facts[name]
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self, parallelism: int = 4) -> dict[str, DataFrame]:
+        """All eight tables; the dimensions, then the facts, are built concurrently."""
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for group in (TABLE_NAMES[:4], TABLE_NAMES[4:]):
+                for done in [pool.submit(self.table, name) for name in group]:
+                    done.result()
         return {name: self.table(name) for name in TABLE_NAMES}
 
 

@@ -10,6 +10,7 @@ readable and unchanged. Rerunning simply publishes a new run.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from starwright.session import new_run_id
 
 MANIFEST = "_manifest"
+PARALLEL_WRITES = 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,11 +50,11 @@ def publish(
     """
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root}/{name}/run={run_id}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
+    paths = {name: f"{root}/{name}/run={run_id}" for name in tables}
+    # Independent writes are submitted together so their small stages overlap.
+    with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_WRITES, len(tables)))) as pool:
+        for done in [pool.submit(lambda n=name: tables[n].write.mode("errorifexists").parquet(paths[n])) for name in tables]:
+            done.result()
     _commit(spark, root, run_id, paths, mode)
     return paths
 
