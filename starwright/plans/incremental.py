@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.dates import utc_date
 from starwright.operators.keys import materialize, with_dense_key
 from starwright.plans import staging as stg
 from starwright.plans.schema import CAR_ATTRS, CUSTOMER_ATTRS, DEALER_ATTRS, TABLES, TIME_ATTRS
@@ -24,6 +25,7 @@ from starwright.plans.warehouse import FACT_BUILDERS, TABLE_NAMES, FactResolver
 from starwright.sources.tables import current_paths, publish
 
 LEDGER = "loaded_lines"
+ARRIVAL_DAY = "received_date"
 QUARANTINE = "feed_quarantine"
 
 _DIM_ORDER = {
@@ -78,12 +80,17 @@ def plan_incremental_load(feed: DataFrame, current: dict[str, DataFrame]) -> tup
     ``current`` holds the eight tables and, when present, the ledger of lines
     loaded before.
     """
-    lines = stg.distinct_lines(feed)
+    lines = stg.distinct_lines(feed).withColumn(ARRIVAL_DAY, utc_date("received_at"))
     if LEDGER in current:
-        lines = lines.join(current[LEDGER].select(*stg.LINE_KEY), stg.LINE_KEY, "left_anti")
+        # Copies of a line share its arrival time, so only the ledger entries of
+        # the arrival days present here can match; the sorted ledger files let
+        # Parquet statistics skip every other day.
+        days = [r[0] for r in lines.select(ARRIVAL_DAY).distinct().collect()]  # one value per arrival day
+        seen = current[LEDGER].where(F.col(ARRIVAL_DAY).isin(days)).select(*stg.LINE_KEY)
+        lines = lines.join(seen, stg.LINE_KEY, "left_anti")
     lines = materialize(lines)
-    staged = materialize(stg.clean_sales(lines))
-    rejected = stg.quarantine_with_fields(lines)
+    staged = materialize(stg.clean_sales(lines.drop(ARRIVAL_DAY)))
+    rejected = stg.quarantine_with_fields(lines.drop(ARRIVAL_DAY))
 
     added: dict[str, DataFrame] = {}
     merged = {}
@@ -94,7 +101,7 @@ def plan_incremental_load(feed: DataFrame, current: dict[str, DataFrame]) -> tup
     for name, build in FACT_BUILDERS.items():
         key = TABLES[name].key
         added[name] = _shift_key(build(resolver), key, _max_key(current[name], key))
-    added[LEDGER] = lines.select(*stg.LINE_KEY)
+    added[LEDGER] = lines.select(*stg.LINE_KEY, ARRIVAL_DAY).repartitionByRange(ARRIVAL_DAY).sortWithinPartitions(ARRIVAL_DAY)
     return added, rejected
 
 
