@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_parts, is_bad_date, parse_feed_date
 from starwright.functions.numbers import MONEY, bin_values, is_int32_text, is_money_text, parse_int32
 from starwright.functions.text import clean_text, recode
-from starwright.sources.csv_feed import bind_fields
+from starwright.operators.keys import materialize
+from starwright.sources.csv_feed import MALFORMED, bind_fields
 from starwright.plans.schema import (
     ACTIVITY_TYPE,
     FEED_FIELDS,
@@ -112,9 +113,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 def quarantine_with_fields(feed: DataFrame) -> DataFrame:
     """Failing lines with their raw fields and reason, for the quarantine table."""
-    bad = validated(feed, keep_raw=True).where(F.col("reason").isNotNull())
-    others = [c for c in feed.columns if c not in FEED_FIELDS]
-    return bad.select(*others, *[F.col(f"_raw_{c}").alias(c) for c in FEED_FIELDS], "reason")
+    return quarantine_from_checked(validated(feed, keep_raw=True), feed.columns)
 
 
 def typed_staging(normalized: DataFrame) -> DataFrame:
@@ -150,22 +149,34 @@ def typed_staging(normalized: DataFrame) -> DataFrame:
 
 def clean_sales(feed: DataFrame, keep_received_at: bool = False) -> DataFrame:
     """The staging table: one cleaned row per distinct accepted feed line."""
-    checked = validated(feed)
-    accepted = checked.where(F.col("reason").isNull()).drop("reason")
-    staged = typed_staging(accepted)
+    return staging_from_checked(validated(feed), keep_received_at)
+
+
+def staging_from_checked(checked: DataFrame, keep_received_at: bool = False) -> DataFrame:
+    """Staging rows from validated lines (as returned by ``validated``)."""
+    staged = typed_staging(checked.where(F.col("reason").isNull()).drop("reason"))
     if keep_received_at:
         return staged
     return staged.select(*STAGING_COLUMNS)
 
 
+def quarantine_from_checked(checked: DataFrame, feed_columns: list[str]) -> DataFrame:
+    """Failing lines with raw fields and reason, from ``validated(feed, keep_raw=True)``."""
+    bad = checked.where(F.col("reason").isNotNull())
+    others = [c for c in feed_columns if c not in FEED_FIELDS]
+    return bad.select(*others, *[F.col(f"_raw_{c}").alias(c) for c in FEED_FIELDS], "reason")
+
+
 def csv_feed_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw CSV lines to staging rows, plus every set-aside line with its reason.
 
     Lines with too many fields are set aside first; the others pass the same
-    validation and cleaning as parsed feed lines.
+    validation and cleaning as parsed feed lines. Each line's verdict is
+    computed once, in one materialised pass, and both outputs are read from it.
     """
-    fields, malformed = bind_fields(lines)
-    checked = normalized_fields(fields).withColumn("reason", reason_column())
+    fields = bind_fields(lines)
+    reason = F.when(F.col(MALFORMED), F.lit(MALFORMED)).otherwise(reason_column())
+    checked = materialize(normalized_fields(fields).withColumn("reason", reason).drop(MALFORMED))
     accepted = typed_staging(checked.where(F.col("reason").isNull()).drop("reason")).select(*STAGING_COLUMNS)
-    rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason").unionByName(malformed)
+    rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason")
     return accepted, rejected

@@ -218,6 +218,9 @@ class Warehouse:
         return {name: self.table(name) for name in TABLE_NAMES}
 
 
-def build_warehouse(staging: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Warehouse:
-    """The warehouse of one staging table, which is materialised once and shared by all tables."""
-    return Warehouse(materialize(staging), broadcast_rows)
+def build_warehouse(staging: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, materialized: bool = False) -> Warehouse:
+    """The warehouse of one staging table, which is materialised once and shared by all tables.
+
+    Pass ``materialized=True`` when ``staging`` already reads a written table.
+    """
+    return Warehouse(staging if materialized else materialize(staging), broadcast_rows)
