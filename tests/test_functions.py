@@ -69,3 +69,26 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert shifted == df.select(utc_date("ts")).first()[0]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from starwright.functions.text import MISSING_VALUE_TOKENS
+
+_texts = st.one_of(
+    st.sampled_from(list(MISSING_VALUE_TOKENS)),
+    st.text(alphabet=st.sampled_from(list("aZé 9-/.\t  　\x1cN/A")), max_size=8),
+    st.none(),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(_texts, min_size=1, max_size=30))
+def test_cleaning_matches_a_plain_python_statement(spark, values):
+    def expected(v):
+        if v is None or v in MISSING_VALUE_TOKENS:
+            return None
+        return v.strip()
+
+    assert _one_col(spark, values, clean_text) == [expected(v) for v in values]
