@@ -36,8 +36,16 @@ _DIM_ORDER = {
 }
 
 
-def _max_key(df: DataFrame, key: str) -> int:
-    return int(df.agg(F.max(key)).first()[0] or 0)
+def table_stats(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """(row count, largest key) of every table, in a single job."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n"), F.max(TABLES[name].key).cast("bigint").alias("k")).select(F.lit(name).alias("t"), "n", "k")
+        for name, df in tables.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["t"]: (int(r["n"]), int(r["k"] or 0)) for r in union.collect()}
 
 
 def _shift_key(df: DataFrame, key: str, offset: int) -> DataFrame:
@@ -59,7 +67,7 @@ class _MergedDims:
     dealer = property(lambda self: self._dims["dim_dealer"])
 
 
-def new_dimension_rows(staged: DataFrame, existing: DataFrame, name: str) -> DataFrame:
+def new_dimension_rows(staged: DataFrame, existing: DataFrame, name: str, max_key: int) -> DataFrame:
     """Attribute tuples of ``staged`` absent from ``existing`` (null equals null), keyed above its maximum."""
     attrs, order = _DIM_ORDER[name]
     key = TABLES[name].key
@@ -71,15 +79,18 @@ def new_dimension_rows(staged: DataFrame, existing: DataFrame, name: str) -> Dat
         cond = part if cond is None else cond & part
     fresh = tuples.join(present, cond, "left_anti")
     numbered = with_dense_key(fresh, key, order)
-    return _shift_key(numbered, key, _max_key(existing, key)).select(*TABLES[name].columns)
+    return _shift_key(numbered, key, max_key).select(*TABLES[name].columns)
 
 
-def plan_incremental_load(feed: DataFrame, current: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+def plan_incremental_load(
+    feed: DataFrame, current: dict[str, DataFrame], stats: dict[str, tuple[int, int]] | None = None
+) -> tuple[dict[str, DataFrame], DataFrame]:
     """The rows to append to each table, and the quarantined new lines.
 
     ``current`` holds the eight tables and, when present, the ledger of lines
-    loaded before.
+    loaded before; ``stats`` their row counts and largest keys, if known.
     """
+    stats = stats or table_stats({name: current[name] for name in TABLE_NAMES})
     lines = stg.distinct_lines(feed).withColumn(ARRIVAL_DAY, utc_date("received_at"))
     if LEDGER in current:
         # Copies of a line share its arrival time, so only the ledger entries of
@@ -88,20 +99,22 @@ def plan_incremental_load(feed: DataFrame, current: dict[str, DataFrame]) -> tup
         days = [r[0] for r in lines.select(ARRIVAL_DAY).distinct().collect()]  # one value per arrival day
         seen = current[LEDGER].where(F.col(ARRIVAL_DAY).isin(days)).select(*stg.LINE_KEY)
         lines = lines.join(seen, stg.LINE_KEY, "left_anti")
-    lines = materialize(lines)
-    staged = materialize(stg.clean_sales(lines.drop(ARRIVAL_DAY)))
-    rejected = stg.quarantine_with_fields(lines.drop(ARRIVAL_DAY))
+    # Every new line is validated once; staging and quarantine both read the result.
+    raw = lines.drop(ARRIVAL_DAY)
+    checked = materialize(stg.check_lines(lines, keep_raw=True))
+    staged = materialize(stg.staging_from_checked(checked))
+    rejected = stg.quarantine_from_checked(checked, raw.columns)
 
     added: dict[str, DataFrame] = {}
     merged = {}
     for name in ("dim_time", "dim_customer", "dim_car", "dim_dealer"):
-        added[name] = new_dimension_rows(staged, current[name], name)
+        added[name] = new_dimension_rows(staged, current[name], name, stats[name][1])
         merged[name] = current[name].select(*TABLES[name].columns).unionByName(added[name])
     resolver = FactResolver(staged, _MergedDims(merged))
     for name, build in FACT_BUILDERS.items():
         key = TABLES[name].key
-        added[name] = _shift_key(build(resolver), key, _max_key(current[name], key))
-    added[LEDGER] = lines.select(*stg.LINE_KEY, ARRIVAL_DAY).repartitionByRange(ARRIVAL_DAY).sortWithinPartitions(ARRIVAL_DAY)
+        added[name] = _shift_key(build(resolver), key, stats[name][1])
+    added[LEDGER] = checked.select(*stg.LINE_KEY, ARRIVAL_DAY).repartitionByRange(ARRIVAL_DAY).sortWithinPartitions(ARRIVAL_DAY)
     return added, rejected
 
 
@@ -112,8 +125,9 @@ def incremental_warehouse_load(spark: SparkSession, feed: DataFrame, root: str)
     """
     paths = current_paths(spark, root)
     current = {name: spark.read.parquet(*p) for name, p in paths.items() if name in TABLE_NAMES or name == LEDGER}
-    before = {name: current[name].count() for name in TABLE_NAMES}
-    added, rejected = plan_incremental_load(feed, current)
+    stats = table_stats({name: current[name] for name in TABLE_NAMES})
+    added, rejected = plan_incremental_load(feed, current, stats)
     written = publish(spark, {**added, QUARANTINE: rejected}, root, mode="append")
-    counts = [(name, before[name], spark.read.parquet(written[name]).count()) for name in TABLE_NAMES]
+    new_rows = table_stats({name: spark.read.parquet(written[name]) for name in TABLE_NAMES})
+    counts = [(name, stats[name][0], new_rows[name][0]) for name in TABLE_NAMES]
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_added bigint")

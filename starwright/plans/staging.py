@@ -100,7 +100,11 @@ def validated(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
 
     With ``keep_raw`` the untouched fields ride along as ``_raw_<field>``.
     """
-    lines = distinct_lines(feed)
+    return check_lines(distinct_lines(feed), keep_raw)
+
+
+def check_lines(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """``validated`` for lines that are already one row per (source_file, line_no)."""
     if keep_raw:
         lines = lines.select("*", *[F.col(c).alias(f"_raw_{c}") for c in FEED_FIELDS])
     return normalized_fields(lines).withColumn("reason", reason_column())
