@@ -8,11 +8,16 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution re-plans joins and shuffle
-# sizes from runtime statistics and splits skewed join partitions.
+# sizes from runtime statistics and splits skewed join partitions. On a large
+# cluster also set spark.sql.shuffle.partitions high (tens of thousands):
+# adaptive execution coalesces partitions down to the advisory size, so the
+# same jobs fit small inputs too.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
