@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starwright.plans import audits, feed_reports, incremental, learning, refresh, reports, staging, warehouse
 from starwright.plans.schema import TABLES
 from starwright.session import new_run_id, warehouse_dir
-from starwright.sources import jdbc
+from starwright.sources import csv_feed, jdbc
 from starwright.sources.tables import clustered_write, publish, read_table, register
 
 PUBLISH_FOLDER = "car_sales"
@@ -258,6 +258,11 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return feed_reports.revenue_reconciliation(wh.staging, wh.table("fact_sales"), wh.table("dim_time"))
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw fields of the archived CSV lines, bound by each file's header; tokens become null."""
+    return csv_feed.scan_fields(_t(spark, folder, "feed_lines"))
+
+
 def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows from the raw archived CSV lines; set-aside lines are written as csv_quarantine."""
     accepted, rejected = staging.csv_feed_ingest(_t(spark, folder, "feed_lines"))
