@@ -14,6 +14,8 @@ trace and a rerun loads each line exactly once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,14 +108,16 @@ def plan_incremental_load(
     rejected = stg.quarantine_from_checked(checked, raw.columns)
 
     added: dict[str, DataFrame] = {}
-    merged = {}
-    for name in ("dim_time", "dim_customer", "dim_car", "dim_dealer"):
-        added[name] = new_dimension_rows(staged, current[name], name, stats[name][1])
-        merged[name] = current[name].select(*TABLES[name].columns).unionByName(added[name])
-    resolver = FactResolver(staged, _MergedDims(merged))
-    for name, build in FACT_BUILDERS.items():
-        key = TABLES[name].key
-        added[name] = _shift_key(build(resolver), key, stats[name][1])
+    dims = ("dim_time", "dim_customer", "dim_car", "dim_dealer")
+    # The four dimensions, then the four facts, are numbered concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {name: pool.submit(new_dimension_rows, staged, current[name], name, stats[name][1]) for name in dims}
+        added.update({name: f.result() for name, f in futures.items()})
+        merged = {name: current[name].select(*TABLES[name].columns).unionByName(added[name]) for name in dims}
+        resolver = FactResolver(staged, _MergedDims(merged))
+        futures = {name: pool.submit(build, resolver) for name, build in FACT_BUILDERS.items()}
+        for name, f in futures.items():
+            added[name] = _shift_key(f.result(), TABLES[name].key, stats[name][1])
     added[LEDGER] = checked.select(*stg.LINE_KEY, ARRIVAL_DAY).repartitionByRange(ARRIVAL_DAY).sortWithinPartitions(ARRIVAL_DAY)
     return added, rejected
 
