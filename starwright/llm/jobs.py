@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.pieces import encode_documents
 from starwright.llm.repetition import judge_repetition
 from starwright.sources.tables import read_table
 
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def vocabulary(name: str = PIECE_MODEL, folder: str | None = None) -> bytes:
+    """A tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names.
+
+    It is read where the job starts and travels with the tasks, so executors
+    need no copy of their own.
+    """
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures and verdict of every document."""
     return judge_repetition(read_table(spark, folder, "documents"))
+
+
+def piece_encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its piece ids and of the text they decode to."""
+    found = encode_documents(read_table(spark, folder, "documents"), vocabulary())
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
