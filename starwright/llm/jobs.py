@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.pieces import encode_documents
 from starwright.llm.repetition import judge_repetition
+from starwright.llm.token_counts import count_tokens
 from starwright.sources.tables import read_table
 
 
@@ -39,3 +40,8 @@ def piece_encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    return count_tokens(read_table(spark, folder, "documents"), vocabulary())

@@ -20,14 +20,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.texts import per_text
+from starwright.llm.texts import per_text, struct_of
 
 SPACE = "▁"  # stands for a blank inside pieces
 UNKNOWN_TEXT = " ⁇ "  # what the unknown piece decodes to
 NO_RANK = np.iinfo(np.int32).max
 
 # Different words that a task remembers with their ids before it starts anew.
-MOST_WORDS = 400_000
+MOST_WORDS = 150_000
 
 
 class PieceTable:
@@ -190,6 +190,12 @@ class Encoder:
         return [b"".join([begin, *map(self.known.__getitem__, words), end]) for words in split]
 
 
+@lru_cache(maxsize=1)
+def process_encoder(model: bytes) -> Encoder:
+    """The encoder of this Python process, which its tasks use one after the other."""
+    return Encoder(model)
+
+
 def decode(table: PieceTable, packed: bytes) -> str:
     """The text of packed ids, without the blank that encoding puts in front."""
     ids = np.frombuffer(packed, dtype="<u4")
@@ -218,24 +224,23 @@ def _lenient(spelled: bytes) -> str:
     return "".join(out)
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """Piece ids of a text with begin and end ids, as packed little-endian 32-bit integers."""
-
-    def start():
-        encoder = Encoder(model)
-        return lambda texts: pa.array(encoder(texts), pa.binary())
+def round_trip(text: Column, model: bytes) -> Column:
+    """Struct of a text's piece ids and the text that these decode to.
 
-    return per_text(start, "binary")(text)
+    ``ids`` holds packed little-endian unsigned 32-bit integers, with begin and
+    end ids, which add nothing to ``decoded``.
+    """
 
+    def start():
+        encoder = process_encoder(model)
 
-def decoded(ids: Column, model: bytes) -> Column:
-    """Text of packed piece ids; begin and end ids add nothing."""
+        def both(texts: list[bytes]) -> pa.Array:
+            ids = encoder(texts)
+            return struct_of(ids=pa.array(ids, pa.binary()), decoded=pa.array([decode(encoder.table, x) for x in ids], pa.string()))
 
-    def start():
-        table = piece_table(model)
-        return lambda packed: pa.array([decode(table, x) for x in packed], pa.string())
+        return both
 
-    return per_text(start, "string")(ids)
+    return per_text(start, "struct<ids: binary, decoded: string>")(text)
 
 
 def encode_documents(docs: DataFrame, model: bytes, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -244,6 +249,5 @@ def encode_documents(docs: DataFrame, model: bytes, text_column: str = "text", i
     Null and empty texts give only the begin and end ids and decode to an
     empty text. Other columns are left out.
     """
-    return docs.select(F.col(id_column), encoded(F.col(text_column), model).alias("ids")).withColumn(
-        "decoded", decoded(F.col("ids"), model)
-    )
+    found = docs.select(F.col(id_column), round_trip(F.col(text_column), model).alias("found"))
+    return found.select(id_column, "found.*")

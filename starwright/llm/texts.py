@@ -9,7 +9,7 @@ from pyspark.sql.functions import arrow_udf
 
 # Bytes of text that one call of a column function works on. A longer single
 # text is a slice of its own: texts are never cut.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
