@@ -8,8 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.licenses import scan_licenses
+from starwright.llm.line_runs import drop_common_lines
+from starwright.llm.mixing import mix_sources, source_rates
 from starwright.llm.pieces import encode_documents
 from starwright.llm.repetition import judge_repetition
+from starwright.llm.storage import run_folder, stored
 from starwright.llm.token_counts import count_tokens
 from starwright.sources.tables import read_table
 
@@ -45,3 +49,21 @@ def piece_encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
     return count_tokens(read_table(spark, folder, "documents"), vocabulary())
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """License and rights notices of every document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def common_line_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them other documents share, and a digest of what stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_common_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, repeated so that small sources weigh more, in random order."""
+    docs = read_table(spark, folder, "documents")
+    rates = stored(source_rates(docs), run_folder(spark, "source-rates"))
+    return mix_sources(docs, rates, copy_column="copy")
