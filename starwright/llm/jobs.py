@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from starwright.llm.licenses import scan_licenses
 from starwright.llm.line_runs import drop_common_lines
+from starwright.llm.metric_join import link_vectors
 from starwright.llm.mixing import mix_sources, source_rates
 from starwright.llm.pieces import encode_documents
+from starwright.llm.quality import judge_quality, train_quality
 from starwright.llm.repetition import judge_repetition
+from starwright.llm.shingle_join import link_texts
 from starwright.llm.storage import run_folder, stored
 from starwright.llm.token_counts import count_tokens
 from starwright.sources.tables import read_table
@@ -67,3 +70,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     rates = stored(source_rates(docs), run_folder(spark, "source-rates"))
     return mix_sources(docs, rates, copy_column="copy")
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings."""
+    return link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate classes of all documents, with each document's number of links."""
+    return link_texts(read_table(spark, folder, "documents"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and verdict of every document, from a model trained on the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    return judge_quality(docs, train_quality(docs, read_table(spark, folder, "labels")))

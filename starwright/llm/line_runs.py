@@ -39,13 +39,15 @@ def line_keys(text: Column) -> Column:
     return per_text(lambda: _keys, "array<binary>")(text)
 
 
-def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+def without_lines(texts: pa.Array, dropped: pa.Array, most_dropped: float) -> pa.Array:
     """(text, n_lines, n_dropped) of texts less the lines whose key is in ``dropped``; null texts count as empty."""
     rows = []
     for text, keys in zip(texts.cast(pa.large_binary()).to_pylist(), dropped.to_pylist(), strict=True):
         lines = (text or b"").split(b"\n")
         gone = set(keys or ())
         kept = [line for line in lines if line_key(line) not in gone] if gone else lines
+        if len(lines) - len(kept) > most_dropped * len(lines):
+            kept = lines
         rows.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
     names = {"text": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()}
     columns = list(zip(*rows, strict=True)) or [[]] * 3
@@ -99,14 +101,21 @@ class LineRuns:
 
 
 def drop_common_lines(
-    docs: DataFrame, least_docs: int = 10, batches: int = 4, text_column: str = "text", id_column: str = "doc_id"
+    docs: DataFrame,
+    least_docs: int = 10,
+    most_dropped: float = 1.0,
+    batches: int = 4,
+    text_column: str = "text",
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """The documents without the lines whose key stands in ``least_docs`` documents or more.
 
     Rows keep all their columns; ``n_lines`` (before dropping) and ``n_dropped``
     are added and replace input columns of these names. Every row counts as a
     document; rows that repeat an id lose the same lines. Blank lines are never
-    dropped. Null texts become empty ones, of a single line.
+    dropped. Null texts become empty ones, of a single line. A document that
+    would lose more than the share ``most_dropped`` of its lines keeps them all:
+    below 1 this leaves copies of whole documents to a near-duplicate search.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "line-runs")
@@ -121,7 +130,11 @@ def drop_common_lines(
     ).withColumnRenamed("id", "_line_id")
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     joined = docs.select(*kept).join(dropped, F.col(id_column).eqNullSafe(F.col("_line_id")), "left")
-    cleaned = F.arrow_udf(without_lines, "struct<text: string, n_lines: bigint, n_dropped: bigint>")
+
+    def clean(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        return without_lines(texts, keys, most_dropped)
+
+    cleaned = F.arrow_udf(clean, "struct<text: string, n_lines: bigint, n_dropped: bigint>")
     found = joined.select(*[c for c in kept if c != text_column], cleaned(F.col(text_column), F.col("_line_keys")).alias("_line_found"))
     columns = [F.col("_line_found.text").alias(c) if c == text_column else F.col(c) for c in kept]
     return found.select(*columns, "_line_found.n_lines", "_line_found.n_dropped")

@@ -49,6 +49,13 @@ def test_runs_are_compacted_and_know_common_keys(spark):
     assert runs.common().filter(F.col("key") == b"a").count() == 1
 
 
+def test_copies_of_whole_documents_can_stay(spark):
+    rows = [(i, "menu\nsame text\nmore") for i in range(3)] + [(3, "menu\none\ntwo")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = drop_common_lines(docs, least_docs=3, most_dropped=0.5).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [*["menu\nsame text\nmore"] * 3, "one\ntwo"]
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (None, "a")], "doc_id long, text string")
     assert {(r.doc_id, r.text) for r in drop_common_lines(docs, least_docs=3).collect()} == {(1, "b"), (None, "")}
