@@ -29,6 +29,11 @@ def publish_root(spark: SparkSession) -> str:
     return f"{warehouse_dir(spark)}/{PUBLISH_FOLDER}"
 
 
+def tables_root(spark: SparkSession) -> str:
+    """Where jobs publish single tables: apart from the warehouse, whose keys they do not share."""
+    return f"{warehouse_dir(spark)}/{PUBLISH_FOLDER}_tables"
+
+
 # ------------------------------------------------------------------ staging
 
 
@@ -40,7 +45,7 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
 def feed_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Feed lines failing validation, one reason each; writes the quarantine table with raw fields."""
     feed = _t(spark, folder, "sale_feed")
-    paths = publish(spark, {"feed_quarantine": staging.quarantine_with_fields(feed)}, publish_root(spark))
+    paths = publish(spark, {"feed_quarantine": staging.quarantine_with_fields(feed)}, tables_root(spark))
     return spark.read.parquet(paths["feed_quarantine"]).select("source_file", "line_no", "reason")
 
 
@@ -53,7 +58,7 @@ def _built(spark: SparkSession, folder: str) -> warehouse.Warehouse:
 
 def _build_and_write(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = _built(spark, folder).table(name)
-    paths = publish(spark, {name: table}, publish_root(spark))
+    paths = publish(spark, {name: table}, tables_root(spark))
     return spark.read.parquet(paths[name])
 
 
@@ -97,6 +102,11 @@ def fact_cars(spark: SparkSession, folder: str) -> DataFrame:
     return _build_and_write(spark, folder, "fact_cars")
 
 
+def fact_sales_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's sales fact with the feed line that each row came from."""
+    return warehouse.fact_sales_by_line(_built(spark, folder).resolver)
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -241,7 +251,7 @@ def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
 def customer_income_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 income history per document number, written as table customer_income_history."""
     history = feed_reports.customer_income_history(staging.clean_sales(_t(spark, folder, "sale_feed"), keep_received_at=True))
-    paths = publish(spark, {"customer_income_history": history}, publish_root(spark))
+    paths = publish(spark, {"customer_income_history": history}, tables_root(spark))
     return spark.read.parquet(paths["customer_income_history"])
 
 
@@ -266,7 +276,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows from the raw archived CSV lines; set-aside lines are written as csv_quarantine."""
     accepted, rejected = staging.csv_feed_ingest(_t(spark, folder, "feed_lines"))
-    paths = publish(spark, {"csv_staging": accepted, "csv_quarantine": rejected}, publish_root(spark))
+    paths = publish(spark, {"csv_staging": accepted, "csv_quarantine": rejected}, tables_root(spark))
     return spark.read.parquet(paths["csv_staging"])
 
 
@@ -303,6 +313,33 @@ def ambiguous_key_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+NATURAL_KEYS = {
+    "dim_customer": ["document_number"],
+    "dim_car": ["car_ident"],
+    "dim_dealer": ["dealer_name", "dealer_region"],
+    "dim_time": ["date"],
+}
+
+
+def warehouse_key_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural to surrogate keys of all dimensions, for other loaders; writes one typed map table per dimension."""
+    maps = {
+        f"key_map_{name}": audits.key_map(_t(spark, folder, f"dw_{name}"), TABLES[name].key, natural)
+        for name, natural in NATURAL_KEYS.items()
+    }
+    paths = publish(spark, maps, tables_root(spark))
+    out = None
+    for name, natural in NATURAL_KEYS.items():
+        written = spark.read.parquet(paths[f"key_map_{name}"])
+        region = F.col("dealer_region") if "dealer_region" in natural else F.lit(None).cast("string")
+        part = written.select(
+            F.lit(name.removeprefix("dim_")).alias("dimension"), F.col(natural[0]).cast("string").alias("natural_key"),
+            region.alias("dealer_region"), "surrogate_key", "ambiguous",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # -------------------------------------------------------------- publishing
 
 

@@ -8,6 +8,8 @@ than with the number of fact rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -123,3 +125,14 @@ def ambiguous_key_report(dim_customer: DataFrame, dim_car: DataFrame, fact_sales
         )
         parts.append(out)
     return parts[0].unionByName(parts[1])
+
+
+def key_map(dimension: DataFrame, key: str, natural: Sequence[str]) -> DataFrame:
+    """Natural key columns, surrogate_key and whether another row has the same natural key (null equals null)."""
+    counts = dimension.groupBy(*natural).count().where(F.col("count") > 1)
+    repeated = counts.select(*[F.col(c).alias(f"_same_{c}") for c in natural])
+    same = F.lit(True)
+    for c in natural:
+        same = same & F.col(c).eqNullSafe(F.col(f"_same_{c}"))
+    found = dimension.select(*natural, key).join(repeated.withColumn("_repeated", F.lit(True)), same, "left")
+    return found.select(*natural, F.col(key).cast("bigint").alias("surrogate_key"), F.coalesce("_repeated", F.lit(False)).alias("ambiguous"))

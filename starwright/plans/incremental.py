@@ -9,7 +9,8 @@ current largest. Existing rows never change.
 
 The new rows of all eight tables, the quarantined lines and the ledger entries
 are committed as one appended run, so a load that stops part-way leaves no
-trace and a rerun loads each line exactly once.
+trace and a rerun loads each line exactly once. Before that the new rows are
+checked like a full build, with links to the merged dimensions.
 """
 
 from __future__ import annotations
@@ -22,12 +23,11 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import utc_date
 from starwright.operators.keys import materialize, with_dense_key
 from starwright.plans import staging as stg
+from starwright.plans.refresh import ARRIVAL_DAY, LEDGER, check_warehouse, loaded_lines
 from starwright.plans.schema import CAR_ATTRS, CUSTOMER_ATTRS, DEALER_ATTRS, TABLES, TIME_ATTRS
 from starwright.plans.warehouse import FACT_BUILDERS, TABLE_NAMES, FactResolver
 from starwright.sources.tables import current_paths, publish
 
-LEDGER = "loaded_lines"
-ARRIVAL_DAY = "received_date"
 QUARANTINE = "feed_quarantine"
 
 _DIM_ORDER = {
@@ -118,19 +118,30 @@ def plan_incremental_load(
         futures = {name: pool.submit(build, resolver) for name, build in FACT_BUILDERS.items()}
         for name, f in futures.items():
             added[name] = _shift_key(f.result(), TABLES[name].key, stats[name][1])
-    added[LEDGER] = checked.select(*stg.LINE_KEY, ARRIVAL_DAY).repartitionByRange(ARRIVAL_DAY).sortWithinPartitions(ARRIVAL_DAY)
+    added[LEDGER] = loaded_lines(checked)
     return added, rejected
 
 
+class OutdatedLoadError(RuntimeError):
+    """The warehouse was published anew while a load was prepared; nothing was added."""
+
+
 def incremental_warehouse_load(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Load the new lines of ``feed`` into the warehouse published under ``root``.
 
     Returns one row per warehouse table: table_name, rows_before, rows_added.
+    Raises ``WarehouseCheckError`` if a new row breaks a rule, and
+    ``OutdatedLoadError`` if another run was published in the meantime.
     """
     paths = current_paths(spark, root)
     current = {name: spark.read.parquet(*p) for name, p in paths.items() if name in TABLE_NAMES or name == LEDGER}
     stats = table_stats({name: current[name] for name in TABLE_NAMES})
     added, rejected = plan_incremental_load(feed, current, stats)
+    dims = [name for name in TABLE_NAMES if name.startswith("dim_")]
+    merged = {name: current[name].select(*TABLES[name].columns).unionByName(added[name]) for name in dims}
+    check_warehouse({name: added[name] for name in TABLE_NAMES}, merged)
+    if current_paths(spark, root) != paths:
+        raise OutdatedLoadError(f"the warehouse under {root} has changed since this load began")
     written = publish(spark, {**added, QUARANTINE: rejected}, root, mode="append")
     new_rows = table_stats({name: spark.read.parquet(written[name]) for name in TABLE_NAMES})
     counts = [(name, stats[name][0], new_rows[name][0]) for name in TABLE_NAMES]

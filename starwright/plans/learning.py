@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +31,25 @@ def priced_sales(fact_sales: DataFrame, dim_car: DataFrame, dim_time: DataFrame,
 
 
 def price_pipeline() -> Pipeline:
-    """Indexed and one-hot car attributes plus the year, linear in log price."""
+    """Indexed and one-hot car attributes plus the year, linear in log price.
+
+    A missing year counts as the mean year and is marked by a feature of its own.
+    """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in PRICE_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in PRICE_FEATURES], outputCols=[f"{c}_oh" for c in PRICE_FEATURES])
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in PRICE_FEATURES] + ["_year"], outputCol="features")
+    years = Imputer(inputCols=["_known_year"], outputCols=["_year"], strategy="mean")
+    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in PRICE_FEATURES] + ["_year", "_no_year"], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="_log_price", regParam=0.001, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, regression])
+    return Pipeline(stages=[*indexers, encoder, years, assembler, regression])
 
 
 def _prepare(df: DataFrame) -> DataFrame:
     filled = df.fillna("(none)", subset=PRICE_FEATURES)
-    return filled.withColumn("_year", F.coalesce(F.col("year"), F.lit(0)).cast("double")).withColumn(
-        "_log_price", F.log(F.col("price").cast("double"))
-    )
+    return filled.withColumns({
+        "_known_year": F.col("year").cast("double"),
+        "_no_year": F.col("year").isNull().cast("double"),
+        "_log_price": F.log(F.col("price").cast("double")),
+    })
 
 
 def fit_price_model(sales: DataFrame, holdout_every: int = 5) -> PipelineModel:
@@ -73,42 +79,49 @@ def mape(scored: DataFrame, sales: DataFrame, holdout_every: int = 5) -> dict[st
 
 
 def monthly_sales_forecast(
-    fact_cars: DataFrame, dim_time: DataFrame, horizon: int = 3, history_months: int = 12,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fact_cars: DataFrame, dim_time: DataFrame, horizon: int = 3, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Units per make for the ``horizon`` months after the last month in the warehouse.
 
-    Each make gets a least-squares trend over its last ``history_months``
-    calendar months (months without sales count as zero units), fitted from
+    Each make gets a least-squares trend over all months of the warehouse, from
+    the first to the last, and for each calendar month its mean distance from the
+    trend. Months without sales count as zero units. Everything is fitted from
     aggregated sums; forecasts are floored at zero.
     """
     per = fact_cars.groupBy("company", "date_id").agg(F.count(F.lit(1)).alias("n"))
     t = sized_broadcast(dim_time.select("date_id", "year", "month"), broadcast_rows)
     monthly = (
-        per.join(t, "date_id").where(F.col("year").isNotNull())
+        per.join(t, "date_id").where(F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("company", month_index("year", "month").alias("m")).agg(F.sum("n").alias("units"))
     )
-    last = monthly.agg(F.max("m")).first()[0]
+    first, last = monthly.agg(F.min("m"), F.max("m")).first()
     if last is None:
         return monthly.sparkSession.createDataFrame([], "company string, year int, month int, forecast_units double")
-    first = last - history_months + 1
-    window = monthly.where(F.col("m") >= first).withColumn("x", (F.col("m") - F.lit(first)).cast("double"))
-    # Sums over observed months; months without sales add y = 0 and only count in n and x sums.
-    k = float(history_months)
-    sx = sum(range(history_months))
-    sxx = sum(i * i for i in range(history_months))
-    fit = window.groupBy("company").agg(F.sum("units").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"))
-    slope = (F.lit(k) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(k * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(k)
-    fit = fit.select("company", slope.alias("b"), intercept.alias("a"))
-    future = fit.select("company", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    m = F.lit(last) + F.col("h")
-    x = F.lit(float(history_months - 1)) + F.col("h")
-    return future.select(
+    # Sums over all months; those without sales add nothing to the sums of units.
+    months = range(last - first + 1)
+    k, sx, sxx = float(len(months)), float(sum(months)), float(sum(i * i for i in months))
+    x = F.col("m") - F.lit(first)
+    fit = monthly.groupBy("company").agg(F.sum("units").alias("sy"), F.sum(x * F.col("units")).alias("sxy"))
+    spread = k * sxx - sx * sx
+    slope = (F.lit(k) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(spread) if spread else F.lit(0.0)
+    trend = fit.select("company", slope.alias("b"), ((F.col("sy") - slope * F.lit(sx)) / F.lit(k)).alias("a"))
+    season = monthly.groupBy(F.col("company").alias("_make"), (F.col("m") % 12).alias("_season")).agg(F.sum("units").alias("season_units"))
+    # One row for each month to forecast: how often its calendar month has occurred, and when on average.
+    ahead = []
+    for m in range(last + 1, last + 1 + horizon):
+        same = [i for i in months if (first + i) % 12 == m % 12]
+        ahead.append((m, len(same), sum(same) / max(len(same), 1)))
+    future = F.explode(F.array(*[F.struct(F.lit(m).alias("m"), F.lit(n).alias("n"), F.lit(mean).alias("mean")) for m, n, mean in ahead]))
+    joined = trend.select("company", "a", "b", future.alias("to")).select("company", "a", "b", "to.*").join(
+        season, F.col("company").eqNullSafe(F.col("_make")) & (F.col("m") % 12 == F.col("_season")), "left"
+    )
+    usual = F.col("a") + F.col("b") * F.col("mean")
+    seasonal = F.when(F.col("n") > 0, F.coalesce("season_units", F.lit(0)) / F.greatest("n", F.lit(1)) - usual).otherwise(F.lit(0.0))
+    return joined.select(
         "company",
-        F.floor(m / 12).cast("int").alias("year"),
-        (m % 12 + 1).cast("int").alias("month"),
-        F.greatest(F.col("a") + F.col("b") * x, F.lit(0.0)).alias("forecast_units"),
+        F.floor(F.col("m") / 12).cast("int").alias("year"),
+        (F.col("m") % 12 + 1).cast("int").alias("month"),
+        F.greatest(F.col("a") + F.col("b") * x + seasonal, F.lit(0.0)).alias("forecast_units"),
     )
 
 

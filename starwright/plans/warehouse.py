@@ -15,6 +15,7 @@ staging x car and the car fact staging x customer.
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -147,22 +148,28 @@ class FactResolver:
             return self._with_both
 
 
-def _fact(resolved: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def _fact(resolved: DataFrame, key: str, columns: list[str], keep: Sequence[str] = ()) -> DataFrame:
     """Keep ``columns``, drop rows with a null in any of them, number rows by all of them.
 
     The staging line key breaks ties, so a hot run of equal rows is spread
-    over range partitions; tied rows are equal in every output column.
+    over range partitions; tied rows are equal in every output column
+    but those of the line key, which stay if named in ``keep``.
     """
     complete = resolved.select(*columns, *LINE_KEY).where(
         F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in columns))
     )
-    return with_dense_key(complete, key, columns, tiebreak=LINE_KEY).select(key, *columns)
+    return with_dense_key(complete, key, columns, tiebreak=LINE_KEY).select(key, *columns, *keep)
 
 
 def fact_sales(resolver: FactResolver) -> DataFrame:
+    return fact_sales_by_line(resolver).drop(*LINE_KEY)
+
+
+def fact_sales_by_line(resolver: FactResolver) -> DataFrame:
+    """The sales fact with the feed line behind each row, to trace sales that ambiguous keys repeat."""
     cols = ["date_id", "car_id", "customer_id", "dealer_no", "price"]
-    out = _fact(resolver.with_both, "sale_id", cols)
-    return out.select("sale_id", "car_id", "date_id", "customer_id", "dealer_no", "price")
+    out = _fact(resolver.with_both, "sale_id", cols, keep=LINE_KEY)
+    return out.select("sale_id", *LINE_KEY, "car_id", "date_id", "customer_id", "dealer_no", "price")
 
 
 def fact_customer_activity(resolver: FactResolver) -> DataFrame:

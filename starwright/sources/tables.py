@@ -1,7 +1,8 @@
 """Reading source tables and publishing warehouse tables as Parquet.
 
 Publishing writes every table of a run into its own new folder and only then
-appends one manifest entry per table in a single write. Readers resolve a
+commits them with a single manifest write, in a folder of the run's own, so
+jobs that publish at the same time do not disturb each other. Readers resolve a
 table through the latest manifest entry, so they never see a half-written
 run, and a failed or stopped run leaves the previously published tables
 readable and unchanged. Rerunning simply publishes a new run.
@@ -26,17 +27,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table folder, matching columns by name."""
-    df.write.mode("append").parquet(path)
-
-
 def _commit(spark: SparkSession, root: str, run_id: str, paths: Mapping[str, str], mode: str) -> None:
     entries = spark.createDataFrame(
         [(run_id, name, path, mode) for name, path in paths.items()],
         "run_id string, table_name string, path string, mode string",
     ).withColumn("published_at", F.current_timestamp())
-    entries.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{MANIFEST}")
+    entries.coalesce(1).write.json(f"{root.rstrip('/')}/{MANIFEST}/{run_id}")
 
 
 def publish(
@@ -68,7 +64,7 @@ def current_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
     """Folders making up each table: its latest replacing run and every run appended after it."""
     manifest = spark.read.schema(
         "run_id string, table_name string, path string, mode string, published_at timestamp"
-    ).json(f"{root.rstrip('/')}/{MANIFEST}")
+    ).option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/{MANIFEST}")
     entries = sorted(
         (r["table_name"], r["run_id"], r["path"], r["mode"])
         for r in manifest.select("table_name", "run_id", "path", "mode").collect()
@@ -101,9 +97,10 @@ def clustered_write(df: DataFrame, path: str, lookup_columns: Sequence[Sequence[
     Files are range-partitioned on the first column set, so each file covers a
     narrow range of it and file-level statistics skip files. Rows inside a file
     are sorted by the second column set when there is one (else the first), so
-    row-group statistics skip row groups for lookups on that set too.
+    row-group statistics skip row groups for lookups on that set too. The table's
+    first column, its key, splits a value that holds many rows over several files.
     """
-    first = [F.col(c).asc_nulls_last() for c in lookup_columns[0]]
+    first = [F.col(c).asc_nulls_last() for c in (*lookup_columns[0], df.columns[0])]
     inner = lookup_columns[1] if len(lookup_columns) > 1 else lookup_columns[0]
     within = [F.col(c).asc_nulls_last() for c in inner]
     df.repartitionByRange(*first).sortWithinPartitions(*within).write.mode(mode).parquet(path)

@@ -32,3 +32,27 @@ def test_segments_assign_every_customer(spark, tiny):
     assert seg.count() == features.count()
     assert seg.select("document_number").distinct().count() == seg.count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
+
+
+def test_every_make_gets_a_forecast_with_trend_and_season(spark):
+    # Made-up makes: one steady, one that sells in Decembers only, one without recent sales.
+    days = [(y * 100 + m, y, m) for y in (2021, 2022, 2023) for m in range(1, 13)]
+    sales = [("steady", d) for d, _, _ in days for _ in range(5)] + [("december", d) for d, _, m in days if m == 12 for _ in range(12)] + [("old", 202101)]
+    out = learning.monthly_sales_forecast(
+        spark.createDataFrame(sales, "company string, date_id int"), spark.createDataFrame(days, "date_id int, year int, month int"), horizon=12
+    )
+    found = {(r.company, r.year, r.month): r.forecast_units for r in out.collect()}
+    assert len(found) == 36
+    assert abs(found["steady", 2024, 5] - 5) < 1e-6
+    assert found["december", 2024, 12] > 10 > 3 > found["december", 2024, 6]
+
+
+def test_a_few_missing_years_leave_the_effect_of_the_year(spark):
+    # Made-up prices that rise by 5 % a year.
+    cars = dict.fromkeys(learning.PRICE_FEATURES, "x")
+    rows = [{"sale_id": i, "price": 20000 * 1.05 ** (i % 6), "year": 2018 + i % 6, **cars} for i in range(300)]
+    rows += [{"sale_id": 1000 + i, "price": 20000.0, "year": None, **cars} for i in range(6)]
+    schema = "sale_id long, price double, year int, " + ", ".join(f"{c} string" for c in learning.PRICE_FEATURES)
+    sales = spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema)
+    predicted = {r.sale_id: r.predicted_price for r in learning.score_prices(learning.fit_price_model(sales), sales).collect()}
+    assert 1.2 < predicted[5] / predicted[0] < 1.35
