@@ -67,11 +67,6 @@ def bin_values(c: Column | str, edges: Sequence[float | int], labels: Sequence[s
     return out
 
 
-def round_half_away(c: Column | str) -> Column:
-    """Round to a whole ``int`` half away from zero (a plain cast would truncate)."""
-    return F.round(_col(c), 0).cast("int")
-
-
 def exact_mean_rounded(total: Column | str, n: Column | str, scale: int = 2) -> Column:
     """Mean ``total / n`` rounded half away from zero to an ``int``, computed exactly.
 

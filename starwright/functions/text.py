@@ -72,10 +72,6 @@ def clean_text(c: Column | str) -> Column:
     return trim_unicode(null_if_missing(c))
 
 
-def upper_case(c: Column | str) -> Column:
-    return F.upper(_col(c))
-
-
 def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
     """Replace whole values by exact, case-sensitive match; other values pass through."""
     c = _col(c)
@@ -88,16 +84,3 @@ def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
 def case_label(condition: Column, if_true: str, otherwise: str) -> Column:
     """``CASE WHEN condition THEN a ELSE b END``: a null condition takes the ELSE branch."""
     return F.when(condition, F.lit(if_true)).otherwise(F.lit(otherwise))
-
-
-def trim_strings(df, columns: Iterable[str] | None = None):
-    """Trim every string column of ``df`` (or the given ones) in a single projection."""
-    wanted = set(columns) if columns is not None else None
-    out = []
-    for field in df.schema.fields:
-        is_text = field.dataType.simpleString() == "string"
-        if is_text and (wanted is None or field.name in wanted):
-            out.append(trim_unicode(F.col(field.name)).alias(field.name))
-        else:
-            out.append(F.col(field.name))
-    return df.select(*out)
