@@ -54,16 +54,21 @@ def test_heavy_hitters_bounds(spark, small):
         assert abs(est - units[pair]) <= 0.001 * total
 
 
-def test_forecast_is_the_least_squares_trend(spark, small):
+def test_forecast_is_the_least_squares_trend_with_its_season(spark, small):
     fc, time = read_table(spark, small, "dw_fact_cars"), read_table(spark, small, "dw_dim_time")
-    out = learning.monthly_sales_forecast(fc, time, horizon=2, history_months=12)
+    out = learning.monthly_sales_forecast(fc, time, horizon=2)
     monthly = Counter()
     for r in fc.join(time, "date_id").where(F.col("year").isNotNull()).select("company", "year", "month").collect():
         monthly[(r["company"], r["year"] * 12 + r["month"] - 1)] += 1
-    last = max(m for _, m in monthly)
-    company = next(iter(sorted({c for c, _ in monthly if c is not None})))
-    ys = [monthly.get((company, last - 11 + i), 0) for i in range(12)]
-    slope, intercept = np.polyfit(np.arange(12), ys, 1)
-    expected = [max(0.0, intercept + slope * (11 + h)) for h in (1, 2)]
-    got = [r["forecast_units"] for r in out.where(F.col("company") == company).orderBy("year", "month").collect()]
-    assert np.allclose(got, expected)
+    first, last = min(m for _, m in monthly), max(m for _, m in monthly)
+    months = np.arange(last - first + 1)
+    for company in {c for c, _ in monthly}:
+        units = np.array([monthly.get((company, first + i), 0) for i in months])
+        slope, intercept = np.polyfit(months, units, 1)
+        expected = []
+        for ahead in (last + 1 - first, last + 2 - first):
+            same = months % 12 == ahead % 12
+            season = (units - intercept - slope * months)[same].mean() if same.any() else 0
+            expected.append(max(0.0, intercept + slope * ahead + season))
+        got = out.where(F.col("company").eqNullSafe(F.lit(company))).orderBy("year", "month").collect()
+        assert np.allclose([r["forecast_units"] for r in got], expected)
