@@ -31,6 +31,7 @@ from starwright.llm.texts import per_text
 # What a task remembers before it starts anew.
 MOST_STATES = 100_000
 MOST_CHUNKS = 150_000
+MOST_PAIRS = 500_000
 
 # Longer words are cut into chunks of this many characters.
 CHUNK = 64
@@ -171,6 +172,8 @@ class Counter:
     def __call__(self, texts: list[bytes]) -> np.ndarray:
         if len(self.words) > MOST_CHUNKS:
             self.words = {}
+        if len(self.machine.fits) > MOST_PAIRS:
+            self.machine.fits = {}
         if len(self.machine.states) > MOST_STATES or len(self.inner) > MOST_CHUNKS:
             self.inner = {}
             self.machine.forget()
