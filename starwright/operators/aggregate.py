@@ -16,7 +16,6 @@ def nearest_rank_quantiles(
     df: DataFrame,
     group_by: Sequence[str],
     value: str,
-    weight: str | None,
     quantiles: Mapping[str, Fraction],
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -24,17 +23,16 @@ def nearest_rank_quantiles(
 
     The q-quantile is the smallest value v with at least ``q * n`` values at
     most v, i.e. the value at rank ``ceil(q * n)``; ranks are computed in exact
-    integer arithmetic. ``weight`` (a repeat count) lets callers pre-aggregate
-    equal values. Rows are numbered by one global running total over
+    integer arithmetic. Equal values are counted first and the counts
+    numbered by one global running total over
     (group, value), which range partitioning spreads over many tasks even when
     one group holds most rows; group statistics come from mergeable
     aggregates. Rows with a null value are ignored.
     """
-    w = F.col(weight) if weight else F.lit(1)
     cells = (
         df.where(F.col(value).isNotNull())
         .groupBy(*group_by, value)
-        .agg(F.sum(w).cast("bigint").alias("_w"))
+        .agg(F.count(F.lit(1)).alias("_w"))
     )
     running = with_running_total(cells, "_cum", "_w", list(group_by) + [value])
     stats = running.groupBy(*group_by).agg(

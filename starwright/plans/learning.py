@@ -129,19 +129,18 @@ def customer_features(
     fact_sales: DataFrame, dim_customer: DataFrame, dim_car: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Per document number: income, spend, purchases and most bought body style."""
-    per = fact_sales.groupBy("customer_id", "car_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"))
     cust = dim_customer.select("customer_id", "document_number", "annual_income")
-    j = per.join(sized_broadcast(cust, broadcast_rows), "customer_id").join(
+    j = fact_sales.join(sized_broadcast(cust, broadcast_rows), "customer_id").join(
         sized_broadcast(dim_car.select("car_id", "body_style"), broadcast_rows), "car_id"
     ).where(F.col("document_number").isNotNull())
-    styles = j.groupBy("document_number", "body_style").agg(F.sum("n").alias("n"))
+    styles = j.groupBy("document_number", "body_style").agg(F.count(F.lit(1)).alias("n"))
     preferred = styles.groupBy("document_number").agg(
         F.min_by("body_style", F.struct(-F.col("n"), F.col("body_style"))).alias("preferred_body_style")
     )
     totals = j.groupBy("document_number").agg(
         F.max("annual_income").cast("double").alias("income"),
-        F.sum("s").cast("double").alias("spend"),
-        F.sum("n").cast("double").alias("purchases"),
+        F.sum("price").cast("double").alias("spend"),
+        F.count(F.lit(1)).cast("double").alias("purchases"),
     )
     return totals.join(preferred, "document_number")
 

@@ -1,9 +1,10 @@
 """Reports over the published warehouse.
 
-Every report that groups a fact by dimension attributes first aggregates the
-fact by its foreign key (combined on the map side, so a hot key is reduced to
-one row per task), joins that much smaller result to the dimension, and only
-then groups by the attributes. Sums of decimal partial sums stay exact; they
+A report that needs one small dimension first aggregates the fact by its foreign
+key (combined on the map side, so a hot key is reduced to one row per task) and
+joins that much smaller result. Where the foreign keys together are nearly
+unique, that would shuffle the fact for nothing: such reports join first and
+group by the attributes. Sums of decimal partial sums stay exact; they
 are cast back to the ``decimal(28,2)`` a single ``sum`` of ``decimal(18,2)``
 would give. Orders follow SQL defaults: nulls last ascending, first descending.
 """
@@ -20,6 +21,7 @@ from starwright.functions.dates import month_index
 from starwright.functions.numbers import exact_mean_rounded
 from starwright.functions.text import case_label
 from starwright.operators.aggregate import nearest_rank_quantiles
+from starwright.operators.keys import materialize
 from starwright.operators.lookup import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 REVENUE = "decimal(28,2)"
@@ -133,15 +135,14 @@ def revenue_rollup(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Revenue and sales by region, make and year, with subtotals (levels 1-2) and a grand total (3)."""
-    per = fact_sales.groupBy("dealer_no", "car_id", "date_id").agg(
-        F.sum("price").alias("s"), F.count(F.lit(1)).alias("n")
-    )
     j = (
-        per.join(_dim(dim_dealer.select("dealer_no", "dealer_region"), broadcast_rows), "dealer_no")
-        .join(_dim(dim_car.select("car_id", "company"), broadcast_rows), "car_id")
+        fact_sales.join(_dim(dim_dealer.select("dealer_no", "dealer_region"), broadcast_rows), "dealer_no")
         .join(_dim(dim_time.select("date_id", "year"), broadcast_rows), "date_id")
+        .join(_dim(dim_car.select("car_id", "company"), broadcast_rows), "car_id")
     )
-    r = j.rollup("dealer_region", "company", "year").agg(
+    # Only the finest groups are copied for the subtotals.
+    finest = j.groupBy("dealer_region", "company", "year").agg(F.sum("price").alias("s"), F.count(F.lit(1)).alias("n"))
+    r = finest.rollup("dealer_region", "company", "year").agg(
         F.sum("s").cast(REVENUE).alias("revenue"),
         F.sum("n").cast("bigint").alias("sales"),
         F.grouping_id().alias("_g"),
@@ -173,9 +174,8 @@ def rolling_revenue_3m(
     fact_sales: DataFrame, dim_car: DataFrame, dim_time: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Per make, monthly revenue and the sum over that month and the two calendar months before."""
-    per = fact_sales.groupBy("car_id", "date_id").agg(F.sum("price").alias("price"))
-    per = per.join(_dim(dim_car.select("car_id", "company"), broadcast_rows), "car_id")
-    m = _monthly_revenue(per, dim_time, broadcast_rows, extra=["company"]).withColumn("_i", month_index("year", "month"))
+    sales = fact_sales.join(_dim(dim_car.select("car_id", "company"), broadcast_rows), "car_id")
+    m = _monthly_revenue(sales, dim_time, broadcast_rows, extra=["company"]).withColumn("_i", month_index("year", "month"))
     # A range frame over the calendar month index: months without sales add nothing.
     w = Window.partitionBy("company").orderBy("_i").rangeBetween(-2, 0)
     return m.select("company", "year", "month", "revenue", F.sum("revenue").over(w).cast(REVENUE).alias("revenue_3m"))
@@ -226,14 +226,13 @@ def customer_lifetime_summary(
     fact_sales: DataFrame, dim_customer: DataFrame, dim_time: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Per document number: purchases, spend, first and last purchase date, repeat buyer."""
-    per = fact_sales.groupBy("customer_id", "date_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"))
     j = (
-        per.join(_dim(dim_customer.select("customer_id", "document_number"), broadcast_rows), "customer_id")
-        .join(_dim(dim_time.select("date_id", "date"), broadcast_rows), "date_id")
+        fact_sales.join(_dim(dim_time.select("date_id", "date"), broadcast_rows), "date_id")
+        .join(_dim(dim_customer.select("customer_id", "document_number"), broadcast_rows), "customer_id")
     )
     g = j.groupBy("document_number").agg(
-        F.sum("n").cast("bigint").alias("purchases"),
-        F.sum("s").cast(REVENUE).alias("total_spend"),
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("price").cast(REVENUE).alias("total_spend"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
@@ -261,9 +260,8 @@ def new_vs_returning_by_month(
 
 def price_quantiles_by_company(fact_sales: DataFrame, dim_car: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Exact nearest-rank price distribution per make: n, min, median, p90, max."""
-    prices = fact_sales.groupBy("car_id", "price").agg(F.count(F.lit(1)).alias("w"))
-    j = prices.join(_dim(dim_car.select("car_id", "company"), broadcast_rows), "car_id")
-    q = nearest_rank_quantiles(j, ["company"], "price", "w", {"median_price": Fraction(1, 2), "p90_price": Fraction(9, 10)})
+    j = fact_sales.join(_dim(dim_car.select("car_id", "company"), broadcast_rows), "car_id")
+    q = nearest_rank_quantiles(j, ["company"], "price", {"median_price": Fraction(1, 2), "p90_price": Fraction(9, 10)})
     return q.select("company", "n", "min_price", "median_price", "p90_price", "max_price")
 
 
@@ -271,16 +269,15 @@ def income_band_by_region_pivot(
     fact_sales: DataFrame, dim_customer: DataFrame, dim_dealer: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Sales by dealer region (rows) and income band (columns); unknown bands in no_band."""
-    per = fact_sales.groupBy("customer_id", "dealer_no").agg(F.count(F.lit(1)).alias("n"))
     j = (
-        per.join(_dim(dim_customer.select("customer_id", "income_category"), broadcast_rows), "customer_id")
-        .join(_dim(dim_dealer.select("dealer_no", "dealer_region"), broadcast_rows), "dealer_no")
+        fact_sales.join(_dim(dim_dealer.select("dealer_no", "dealer_region"), broadcast_rows), "dealer_no")
+        .join(_dim(dim_customer.select("customer_id", "income_category"), broadcast_rows), "customer_id")
     )
     bands = {"low": "Low", "medium": "Medium", "high": "High", "very_high": "Very High", "top": "Top"}
     cat = F.col("income_category")
-    aggs = [F.sum(F.when(cat == F.lit(v), F.col("n")).otherwise(0)).cast("bigint").alias(k) for k, v in bands.items()]
-    aggs.append(F.sum(F.when(cat.isNull() | ~cat.isin(*bands.values()), F.col("n")).otherwise(0)).cast("bigint").alias("no_band"))
-    aggs.append(F.sum("n").cast("bigint").alias("total"))
+    aggs = [F.count(F.when(cat == F.lit(v), 1)).alias(k) for k, v in bands.items()]
+    aggs.append(F.count(F.when(cat.isNull() | ~cat.isin(*bands.values()), 1)).alias("no_band"))
+    aggs.append(F.count(F.lit(1)).alias("total"))
     return j.groupBy("dealer_region").agg(*aggs)
 
 
@@ -358,18 +355,15 @@ def price_outliers_by_model(
 ) -> DataFrame:
     """Sales priced below q1 - k*iqr or above q3 + k*iqr of their make and model."""
     car = _dim(dim_car.select("car_id", "company", "model"), broadcast_rows)
-    prices = fact_sales.groupBy("car_id", "price").agg(F.count(F.lit(1)).alias("w"))
-    weighted = prices.join(car, "car_id")
-    q = nearest_rank_quantiles(weighted, ["company", "model"], "price", "w", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
+    sales = fact_sales.select("sale_id", "car_id", "price").join(car, "car_id")
+    q = nearest_rank_quantiles(sales, ["company", "model"], "price", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
     iqr = F.col("q3") - F.col("q1")
-    bounds = sized_broadcast(
-        q.select(
-            F.col("company").alias("_c"), F.col("model").alias("_m"), "q1", "q3",
-            (F.col("q1") - F.lit(Decimal(k)) * iqr).alias("_lo"), (F.col("q3") + F.lit(Decimal(k)) * iqr).alias("_hi"),
-        ),
-        broadcast_rows,
+    bounds = q.select(
+        F.col("company").alias("_c"), F.col("model").alias("_m"), "q1", "q3",
+        (F.col("q1") - F.lit(Decimal(k)) * iqr).alias("_lo"), (F.col("q3") + F.lit(Decimal(k)) * iqr).alias("_hi"),
     )
-    sales = fact_sales.select("sale_id", "car_id", "price").join(car, "car_id")
+    # Stored, as both the size check and the join read them.
+    bounds = sized_broadcast(materialize(bounds), broadcast_rows)
     j = sales.join(bounds, sales["company"].eqNullSafe(bounds["_c"]) & sales["model"].eqNullSafe(bounds["_m"]))
     return j.where((F.col("price") < F.col("_lo")) | (F.col("price") > F.col("_hi"))).select(
         "sale_id", "company", "model", "price", "q1", "q3"

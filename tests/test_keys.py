@@ -51,7 +51,7 @@ def test_running_total_with_weights(spark):
 def test_nearest_rank_quantiles_match_a_brute_force(spark):
     data = [("a", p) for p in (5, 1, 3, 3, 9, 7, 7, 7, 2, 10)] + [("b", 4)] + [(None, p) for p in (2, 1)]
     df = spark.createDataFrame(data, "g string, p int")
-    out = nearest_rank_quantiles(df, ["g"], "p", None, {"q50": Fraction(1, 2), "q90": Fraction(9, 10), "q25": Fraction(1, 4)})
+    out = nearest_rank_quantiles(df, ["g"], "p", {"q50": Fraction(1, 2), "q90": Fraction(9, 10), "q25": Fraction(1, 4)})
     got = {r["g"]: (r["n"], r["min_p"], r["max_p"], r["q25"], r["q50"], r["q90"]) for r in out.collect()}
 
     def rank_value(values, q):
