@@ -6,10 +6,7 @@ resolve surrogate keys by null-safe lookups (a natural key owning several
 dimension rows repeats the sale once per row), drop rows with a null in their
 own columns and are numbered by all their columns.
 
-Dealer and day lookups always find exactly one row, so they are resolved once
-on the staging table. The fan-out lookups on car and customer are shared: the
-sales and dealer facts both need staging x car x customer, the activity fact
-staging x car and the car fact staging x customer.
+The lookups run once: their result is stored, and all four facts read it.
 """
 
 from __future__ import annotations
@@ -93,22 +90,21 @@ def build_dimensions(staging: DataFrame) -> Dimensions:
     return Dimensions(staging)
 
 
-class FactResolver:
-    """Resolves the surrogate keys of staging rows against a set of dimensions.
+def _mark_first(dim: DataFrame, key: str, natural: str, mark: str) -> DataFrame:
+    """``natural``, ``key`` and ``mark``, which is true for one row of each natural key (null is a value)."""
+    first = dim.groupBy(natural).agg(F.min(key).alias(key)).select(key, F.lit(True).alias(mark))
+    return dim.select(natural, key).join(first, key, "left").withColumn(mark, F.coalesce(mark, F.lit(False)))
 
-    The intermediate joins are built lazily and shared between the facts that
-    need them, so building all four facts runs three fan-out joins.
-    """
+
+class FactResolver:
+    """Resolves the surrogate keys of staging rows against a set of dimensions, once for all facts."""
 
     def __init__(self, staging: DataFrame, dims: Dimensions, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
         self.staging = staging
         self.dims = dims
         self.broadcast_rows = broadcast_rows
-        self._lock = threading.RLock()
-        self._base = None
-        self._with_car = None
-        self._with_customer = None
-        self._with_both = None
+        self._lock = threading.Lock()
+        self._resolved = None
 
     def _lookup(self, df, dim, on, take, spread_by=LINE_KEY):
         # Key frequencies come from the materialised staging rows: a hot key
@@ -116,36 +112,23 @@ class FactResolver:
         return lookup(df, dim, on, take, spread_by=spread_by, broadcast_rows=self.broadcast_rows, key_source=self.staging)
 
     @property
-    def base(self) -> DataFrame:
-        """Staging rows with dealer_no and date_id: each finds exactly one dimension row."""
-        with self._lock:
-            if self._base is None:
-                df = self._lookup(self.staging, self.dims.dealer, DEALER_ATTRS, ["dealer_no"])
-                self._base = self._lookup(df, self.dims.time, ["date"], ["date_id"])
-            return self._base
+    def resolved(self) -> DataFrame:
+        """A stored row for every staging row, car row of its ident and customer row of its document number.
 
-    @property
-    def with_car(self) -> DataFrame:
+        Every staging row finds its members, as the dimensions hold its own
+        attributes. ``first_car`` and ``first_customer`` mark the rows of one
+        car or customer per staging row, for facts that do not link to both.
+        """
         with self._lock:
-            if self._with_car is None:
-                self._with_car = self._lookup(self.base, self.dims.car, ["car_ident"], ["car_id"])
-            return self._with_car
-
-    @property
-    def with_customer(self) -> DataFrame:
-        with self._lock:
-            if self._with_customer is None:
-                self._with_customer = self._lookup(self.base, self.dims.customer, ["document_number"], ["customer_id"])
-            return self._with_customer
-
-    @property
-    def with_both(self) -> DataFrame:
-        with self._lock:
-            if self._with_both is None:
-                self._with_both = self._lookup(
-                    self.with_car, self.dims.customer, ["document_number"], ["customer_id"], spread_by=LINE_KEY + ["car_id"]
-                )
-            return self._with_both
+            if self._resolved is None:
+                df = self._lookup(self.staging, self.dims.dealer, DEALER_ATTRS, ["dealer_no"])
+                df = self._lookup(df, self.dims.time, ["date"], ["date_id"])
+                cars = _mark_first(self.dims.car, "car_id", "car_ident", "first_car")
+                df = self._lookup(df, cars, ["car_ident"], ["car_id", "first_car"])
+                customers = _mark_first(self.dims.customer, "customer_id", "document_number", "first_customer")
+                df = self._lookup(df, customers, ["document_number"], ["customer_id", "first_customer"], LINE_KEY + ["car_id"])
+                self._resolved = materialize(df)
+            return self._resolved
 
 
 def _fact(resolved: DataFrame, key: str, columns: list[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -168,13 +151,13 @@ def fact_sales(resolver: FactResolver) -> DataFrame:
 def fact_sales_by_line(resolver: FactResolver) -> DataFrame:
     """The sales fact with the feed line behind each row, to trace sales that ambiguous keys repeat."""
     cols = ["date_id", "car_id", "customer_id", "dealer_no", "price"]
-    out = _fact(resolver.with_both, "sale_id", cols, keep=LINE_KEY)
+    out = _fact(resolver.resolved, "sale_id", cols, keep=LINE_KEY)
     return out.select("sale_id", *LINE_KEY, "car_id", "date_id", "customer_id", "dealer_no", "price")
 
 
 def fact_customer_activity(resolver: FactResolver) -> DataFrame:
     cols = ["document_number", "customer_name", "gender", "annual_income", "date_id", "dealer_no", "car_id", "activity_type"]
-    out = _fact(resolver.with_car, "activity_cust_id", cols)
+    out = _fact(resolver.resolved.where("first_customer"), "activity_cust_id", cols)
     return out.select(
         "activity_cust_id", "customer_name", "document_number", "gender", "annual_income",
         "date_id", "dealer_no", "car_id", "activity_type",
@@ -183,12 +166,12 @@ def fact_customer_activity(resolver: FactResolver) -> DataFrame:
 
 def fact_dealers(resolver: FactResolver) -> DataFrame:
     cols = ["dealer_name", "dealer_region", "date_id", "car_id", "customer_id"]
-    return _fact(resolver.with_both, "dealer_id", cols)
+    return _fact(resolver.resolved, "dealer_id", cols)
 
 
 def fact_cars(resolver: FactResolver) -> DataFrame:
     cols = CAR_ATTRS + ["customer_id", "date_id", "dealer_no"]
-    return _fact(resolver.with_customer, "car_id", cols)
+    return _fact(resolver.resolved.where("first_car"), "car_id", cols)
 
 
 FACT_BUILDERS = {
