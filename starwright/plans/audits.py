@@ -8,11 +8,11 @@ than with the number of fact rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.plans.schema import DIMENSIONS, FACTS, NATURAL_KEYS, TABLES
@@ -20,6 +20,9 @@ from starwright.plans.schema import DIMENSIONS, FACTS, NATURAL_KEYS, TABLES
 # Unique, nullable columns besides the primary keys.
 UNIQUE_COLUMNS = {"dim_time": ["date"]}
 
+# What names a link from a fact to a dimension.
+LINK = ("fact_table", "fk_column", "dim_table")
+
 
 def key_uniqueness_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated primary keys and unique values, and null primary keys, one row per value.
@@ -51,54 +54,42 @@ def key_uniqueness_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _links():
+def _link_report(tables: Mapping[str, DataFrame], **measures: Column) -> DataFrame:
+    """``measures`` of each of the thirteen fact-to-dimension links; one without rows has 0.
+
+    They are summed over the distinct keys in use, each with its number of fact
+    rows ``n``, whether the dimension has it (``found``) and whether it is a
+    member without a natural key there (``unnamed``). Each table is read once.
+    """
+    used, members = [], []
     for fact in FACTS:
-        for fk, dim in fact.links.items():
-            yield fact, fk, TABLES[dim]
+        links = [
+            F.struct(F.lit(fk).alias("fk_column"), F.lit(dim).alias("dim_table"), F.col(fk).cast("bigint").alias("key"))
+            for fk, dim in fact.links.items()
+        ]
+        keys = tables[fact.name].select(F.lit(fact.name).alias("fact_table"), F.inline(F.array(*links))).where("key IS NOT NULL")
+        used.append(keys.groupBy(*LINK, "key").agg(F.count(F.lit(1)).alias("n")))
+    for dim in DIMENSIONS:
+        unnamed = reduce(or_, [F.col(c).isNull() for c in NATURAL_KEYS[dim.name]])
+        rows = tables[dim.name].select(F.lit(dim.name).alias("dim_table"), F.col(dim.key).cast("bigint").alias("key"), unnamed.alias("unnamed"))
+        members.append(rows.groupBy("dim_table", "key").agg(F.max("unnamed").alias("unnamed"), F.lit(True).alias("found")))
+    joined = reduce(DataFrame.unionByName, used).join(reduce(DataFrame.unionByName, members), ["dim_table", "key"], "left")
+    joined = joined.fillna(False, ["found", "unnamed"])
+    sums = joined.groupBy(*LINK).agg(*[F.sum(value).alias(name) for name, value in measures.items()])
+    links = [(fact.name, fk, dim) for fact in FACTS for fk, dim in fact.links.items()]
+    every = tables[FACTS[0].name].sparkSession.createDataFrame(links, [*LINK])
+    return every.join(sums, [*LINK], "left").fillna(0, [*measures])
 
 
 def orphan_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each of the thirteen fact-to-dimension links: fact rows and distinct keys missing from the dimension."""
-    parts = []
-    for fact, fk, dim in _links():
-        per_key = tables[fact.name].where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-        keys = tables[dim.name].select(F.col(dim.key).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-        missing = per_key.join(keys, fk, "left_anti")
-        parts.append(
-            missing.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count(F.lit(1)).cast("bigint").alias("orphan_keys"),
-            ).select(
-                F.lit(fact.name).alias("fact_table"), F.lit(fk).alias("fk_column"), F.lit(dim.name).alias("dim_table"),
-                "orphan_rows", "orphan_keys",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    missing = ~F.col("found")
+    return _link_report(tables, orphan_rows=F.when(missing, F.col("n")), orphan_keys=F.when(missing, 1))
 
 
 def null_member_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each link: fact rows pointing at a dimension member whose natural key is null."""
-    parts = []
-    for fact, fk, dim in _links():
-        natural = NATURAL_KEYS[dim.name]
-        is_null = F.lit(False)
-        for c in natural:
-            is_null = is_null | F.col(c).isNull()
-        members = tables[dim.name].where(is_null).select(F.col(dim.key).alias(fk)).distinct()
-        per_key = tables[fact.name].where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-        used = per_key.join(members, fk, "left_semi")
-        parts.append(
-            used.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows")).select(
-                F.lit(fact.name).alias("fact_table"), F.lit(dim.name).alias("dim_table"), "rows"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _link_report(tables, rows=F.when(F.col("unnamed"), F.col("n"))).select("fact_table", "dim_table", "rows")
 
 
 def ambiguous_keys(dim: DataFrame, natural_key: str) -> DataFrame:
