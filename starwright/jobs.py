@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.keys import materialize
 from starwright.plans import audits, feed_reports, incremental, learning, refresh, reports, staging, warehouse
 from starwright.plans.schema import TABLES
 from starwright.session import new_run_id, warehouse_dir
@@ -264,8 +265,7 @@ def car_ident_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _built(spark, folder)
-    return feed_reports.revenue_reconciliation(wh.staging, wh.table("fact_sales"), wh.table("dim_time"))
+    return feed_reports.revenue_reconciliation(materialize(staging.clean_sales(_t(spark, folder, "sale_feed"))))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,3 +31,16 @@ def test_plan_has_no_python_or_cartesian_operators(spark, tiny, name):
 def test_fact_scan_reads_only_needed_columns(spark, tiny):
     plan = _plan(jobs.sales_by_month(spark, tiny))
     assert "ReadSchema: struct<date_id:bigint,price:decimal(18,2)>" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    # The audit reads each of the eight tables once. The rollup's shuffles are
+    # those of its finest groups and of the subtotals.
+    [("feed_redelivery_dedup", 1, 1), ("orphan_key_audit", 8, None), ("revenue_rollup", 4, 2)],
+)
+def test_number_of_scans_and_shuffles(spark, tiny, name, scans, shuffles):
+    plan = _plan(getattr(jobs, name)(spark, tiny))
+    assert plan.count("FileScan parquet") == scans
+    if shuffles is not None:
+        assert plan.count("Exchange hashpartitioning") == shuffles
