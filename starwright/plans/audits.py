@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.plans.schema import DIMENSIONS, FACTS, NATURAL_KEYS, TABLES
+from starwright.plans.schema import DIMENSIONS, FACTS, NATURAL_KEYS
 
 # Unique, nullable columns besides the primary keys.
 UNIQUE_COLUMNS = {"dim_time": ["date"]}
