@@ -244,9 +244,10 @@ def new_vs_returning_by_month(
 ) -> DataFrame:
     """Per month, active customers split into first-time and returning buyers."""
     per = fact_customer_activity.select("document_number", "date_id").distinct()
-    t = _dim(dim_time.select("date_id", "date", "year", "month"), broadcast_rows)
+    # Calendar parts come from the date itself, as a day's stored year or month may be missing.
+    dated = dim_time.where("date IS NOT NULL").select("date_id", F.year("date").alias("year"), F.month("date").alias("month"))
     active = (
-        per.join(t, "date_id").where(F.col("date").isNotNull())
+        per.join(_dim(dated, broadcast_rows), "date_id")
         .select("document_number", "year", "month", month_index("year", "month").alias("_i")).distinct()
     )
     first = active.groupBy("document_number").agg(F.min("_i").alias("_first"))
@@ -258,6 +259,33 @@ def new_vs_returning_by_month(
     return g.withColumn("returning_customers", F.col("customers") - F.col("new_customers"))
 
 
+def make_switching_matrix(
+    fact_customer_activity: DataFrame, dim_car: DataFrame, dim_time: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """How often a customer's purchase of one make is followed by each make at the next purchase.
+
+    An ambiguous car ident repeats a sale, so equal purchases on one day count
+    once. ``share`` is relative to all follow-up purchases after ``from_company``.
+    """
+    days = dim_time.where("date IS NOT NULL").select("date_id", "date")
+    purchases = (
+        fact_customer_activity.select("document_number", "car_id", "date_id")
+        .join(_dim(days, broadcast_rows), "date_id")
+        .join(_dim(dim_car.select("car_id", "car_ident", "company"), broadcast_rows), "car_id")
+        .select("document_number", "date", "car_ident", "company").distinct()
+    )
+    in_order = Window.partitionBy("document_number").orderBy(
+        "date", F.col("car_ident").asc_nulls_last(), F.col("company").asc_nulls_last()
+    )
+    # A struct tells a next purchase of no known make from no next purchase.
+    pairs = purchases.select(
+        F.col("company").alias("from_company"), F.lead(F.struct("company")).over(in_order).alias("_next")
+    ).where("_next IS NOT NULL")
+    counts = pairs.groupBy("from_company", F.col("_next.company").alias("to_company")).agg(F.count(F.lit(1)).alias("purchases"))
+    share = F.col("purchases") / F.sum("purchases").over(Window.partitionBy("from_company"))
+    return counts.withColumn("share", share)
+
+
 def price_quantiles_by_company(fact_sales: DataFrame, dim_car: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Exact nearest-rank price distribution per make: n, min, median, p90, max."""
     j = fact_sales.join(_dim(dim_car.select("car_id", "company"), broadcast_rows), "car_id")

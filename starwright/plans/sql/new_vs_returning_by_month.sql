@@ -1,5 +1,6 @@
 WITH a AS (
-  SELECT DISTINCT x.document_number, t.year, t.month, t.year * 12 + t.month - 1 AS idx
+  SELECT DISTINCT x.document_number, CAST(year(t.date) AS INT) AS year, CAST(month(t.date) AS INT) AS month,
+         year(t.date) * 12 + month(t.date) - 1 AS idx
   FROM dw_fact_customer_activity x JOIN dw_dim_time t ON x.date_id = t.date_id
   WHERE t.date IS NOT NULL
 ), f AS (SELECT document_number, min(idx) AS first_idx FROM a GROUP BY document_number)
