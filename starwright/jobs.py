@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.keys import materialize
-from starwright.plans import audits, feed_reports, incremental, learning, refresh, reports, staging, warehouse
+from starwright.plans import audits, changes, feed_reports, incremental, learning, refresh, repair, reports, staging, warehouse
 from starwright.plans.schema import TABLES
 from starwright.session import new_run_id, warehouse_dir
 from starwright.sources import csv_feed, jdbc
@@ -196,6 +196,12 @@ def new_vs_returning_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.new_vs_returning_by_month(_t(spark, folder, "dw_fact_customer_activity"), _t(spark, folder, "dw_dim_time"))
 
 
+def make_switching_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.make_switching_matrix(
+        _t(spark, folder, "dw_fact_customer_activity"), _t(spark, folder, "dw_dim_car"), _t(spark, folder, "dw_dim_time")
+    )
+
+
 def price_quantiles_by_company(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_quantiles_by_company(_t(spark, folder, "dw_fact_sales"), _t(spark, folder, "dw_dim_car"))
 
@@ -349,6 +355,17 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
+def reload_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table that a full reload from the feed would keep, lose and add; publishes nothing."""
+    return changes.reload_changes(_snapshot(spark, folder), _built(spark, folder).tables())
+
+
+def warehouse_fanout_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a repaired copy of the snapshot without sales repeated by ambiguous keys; returns its sales fact."""
+    paths = publish(spark, repair.repair_fanout(_snapshot(spark, folder)), f"{publish_root(spark)}_repaired")
+    return spark.read.parquet(paths["fact_sales"])
+
+
 def clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the snapshot tables organised by their lookup columns; returns rows per table."""
     root = f"{publish_root(spark)}/clustered/{new_run_id()}"
@@ -363,11 +380,22 @@ def clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed into a working copy of the snapshot; returns rows before and added per table."""
+def _working_copy(spark: SparkSession, folder: str) -> str:
+    """A root of its own at which the snapshot tables are registered, so that loads leave the snapshot unchanged."""
     root = f"{publish_root(spark)}/incremental/{new_run_id()}"
     register(spark, root, {name: f"{folder.rstrip('/')}/dw_{name}.parquet" for name in warehouse.TABLE_NAMES})
-    out = incremental.incremental_warehouse_load(spark, _t(spark, folder, "sale_feed"), root)
+    return root
+
+
+def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into a working copy of the snapshot; returns rows before and added per table."""
+    out = incremental.incremental_warehouse_load(spark, _t(spark, folder, "sale_feed"), _working_copy(spark, folder))
+    return out.withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))
+
+
+def incremental_load_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into a working copy of the snapshot unless a rule is broken; returns violations per rule."""
+    out = incremental.gated_warehouse_load(spark, _t(spark, folder, "sale_feed"), _working_copy(spark, folder))
     return out.withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))
 
 

@@ -87,6 +87,34 @@ def orphan_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _link_report(tables, orphan_rows=F.when(missing, F.col("n")), orphan_keys=F.when(missing, 1))
 
 
+def rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every declared rule and the number of rows that break it: table_name, column_name, rule, violations.
+
+    A primary key must be present and a unique value must not repeat (all rows
+    that share a value count), a link must find its member and text must fit.
+    """
+    parts = []
+    for t in DIMENSIONS + FACTS:
+        df = tables[t.name]
+        for column, rule in [(t.key, "primary_key"), *((c, "unique") for c in UNIQUE_COLUMNS.get(t.name, []))]:
+            missing = F.col(column).isNull() if rule == "primary_key" else F.lit(False)
+            broken = missing | (F.col(column).isNotNull() & (F.col("n") > 1))
+            counted = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(counted.agg(F.sum(F.when(broken, F.col("n"))).alias("violations")).select(
+                F.lit(t.name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "violations"
+            ))
+        if t.varchar:
+            long = df.agg(*[F.count(F.when(F.length(c) > n, 1)).alias(c) for c, n in t.varchar.items()])
+            parts.append(long.unpivot([], list(t.varchar), "column_name", "violations").select(
+                F.lit(t.name).alias("table_name"), "column_name", F.lit("length").alias("rule"), "violations"
+            ))
+    parts.append(orphan_key_audit(tables).select(
+        F.col("fact_table").alias("table_name"), F.col("fk_column").alias("column_name"),
+        F.lit("foreign_key").alias("rule"), F.col("orphan_rows").alias("violations"),
+    ))
+    return reduce(DataFrame.unionByName, parts).fillna(0, ["violations"])
+
+
 def null_member_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each link: fact rows pointing at a dimension member whose natural key is null."""
     return _link_report(tables, rows=F.when(F.col("unnamed"), F.col("n"))).select("fact_table", "dim_table", "rows")

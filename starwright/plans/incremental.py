@@ -16,6 +16,7 @@ checked like a full build, with links to the merged dimensions.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import utc_date
 from starwright.operators.keys import materialize, with_dense_key
 from starwright.plans import staging as stg
+from starwright.plans.audits import rule_violations
 from starwright.plans.refresh import ARRIVAL_DAY, LEDGER, check_warehouse, loaded_lines
 from starwright.plans.schema import CAR_ATTRS, CUSTOMER_ATTRS, DEALER_ATTRS, TABLES, TIME_ATTRS
 from starwright.plans.warehouse import FACT_BUILDERS, TABLE_NAMES, FactResolver
 from starwright.sources.tables import current_paths, publish
 
 QUARANTINE = "feed_quarantine"
+REFUSED_QUARANTINE = "refused_load_quarantine"
 
 _DIM_ORDER = {
     "dim_time": (TIME_ATTRS, ["date"]),
@@ -126,6 +129,36 @@ class OutdatedLoadError(RuntimeError):
     """The warehouse was published anew while a load was prepared; nothing was added."""
 
 
+@dataclass(frozen=True)
+class PlannedLoad:
+    """The new rows of a load, and the published state that they were planned for."""
+
+    root: str
+    paths: dict[str, list[str]]
+    current: dict[str, DataFrame]
+    stats: dict[str, tuple[int, int]]
+    added: dict[str, DataFrame]
+    rejected: DataFrame
+
+    def merged(self, name: str) -> DataFrame:
+        """Table ``name`` as it will be after the load."""
+        return self.current[name].select(*TABLES[name].columns).unionByName(self.added[name])
+
+    def commit(self, spark: SparkSession) -> dict[str, str]:
+        """Publish the new rows, the lines set aside and the record of loaded lines together."""
+        if current_paths(spark, self.root) != self.paths:
+            raise OutdatedLoadError(f"the warehouse under {self.root} has changed since this load began")
+        return publish(spark, {**self.added, QUARANTINE: self.rejected}, self.root, mode="append")
+
+
+def plan_load(spark: SparkSession, feed: DataFrame, root: str) -> PlannedLoad:
+    """Work out what loading the new lines of ``feed`` adds to the warehouse published under ``root``."""
+    paths = current_paths(spark, root)
+    current = {name: spark.read.parquet(*p) for name, p in paths.items() if name in TABLE_NAMES or name == LEDGER}
+    stats = table_stats({name: current[name] for name in TABLE_NAMES})
+    return PlannedLoad(root, paths, current, stats, *plan_incremental_load(feed, current, stats))
+
+
 def incremental_warehouse_load(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Load the new lines of ``feed`` into the warehouse published under ``root``.
 
@@ -133,16 +166,30 @@ def incremental_warehouse_load(spark: SparkSession, feed: DataFrame, root: str)
     Raises ``WarehouseCheckError`` if a new row breaks a rule, and
     ``OutdatedLoadError`` if another run was published in the meantime.
     """
-    paths = current_paths(spark, root)
-    current = {name: spark.read.parquet(*p) for name, p in paths.items() if name in TABLE_NAMES or name == LEDGER}
-    stats = table_stats({name: current[name] for name in TABLE_NAMES})
-    added, rejected = plan_incremental_load(feed, current, stats)
-    dims = [name for name in TABLE_NAMES if name.startswith("dim_")]
-    merged = {name: current[name].select(*TABLES[name].columns).unionByName(added[name]) for name in dims}
-    check_warehouse({name: added[name] for name in TABLE_NAMES}, merged)
-    if current_paths(spark, root) != paths:
-        raise OutdatedLoadError(f"the warehouse under {root} has changed since this load began")
-    written = publish(spark, {**added, QUARANTINE: rejected}, root, mode="append")
+    load = plan_load(spark, feed, root)
+    dims = {name: load.merged(name) for name in TABLE_NAMES if name.startswith("dim_")}
+    check_warehouse({name: load.added[name] for name in TABLE_NAMES}, dims)
+    written = load.commit(spark)
     new_rows = table_stats({name: spark.read.parquet(written[name]) for name in TABLE_NAMES})
-    counts = [(name, stats[name][0], new_rows[name][0]) for name in TABLE_NAMES]
+    counts = [(name, load.stats[name][0], new_rows[name][0]) for name in TABLE_NAMES]
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_added bigint")
+
+
+def gated_warehouse_load(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Load ``feed`` like ``incremental_warehouse_load``, but only if the whole merged warehouse keeps every rule.
+
+    Returns each rule with the rows that break it, and whether the load was
+    published. A refused load changes no table and records no line; only the
+    lines that failed validation are written, as ``refused_load_quarantine``.
+    """
+    load = plan_load(spark, feed, root)
+    broken = [tuple(r) for r in rule_violations({name: load.merged(name) for name in TABLE_NAMES}).collect()]  # one row per rule
+    accepted = not any(rows for *_, rows in broken)
+    if accepted:
+        load.commit(spark)
+    else:
+        publish(spark, {REFUSED_QUARANTINE: load.rejected}, root)
+    return spark.createDataFrame(
+        [(*rule, accepted) for rule in broken],
+        "table_name string, column_name string, rule string, violations bigint, published boolean",
+    )

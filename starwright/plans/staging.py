@@ -14,7 +14,7 @@ from starwright.functions.dates import date_parts, is_bad_date, parse_feed_date
 from starwright.functions.numbers import MONEY, bin_values, is_int32_text, is_money_text, parse_int32
 from starwright.functions.text import clean_text, recode
 from starwright.operators.keys import materialize
-from starwright.sources.csv_feed import MALFORMED, bind_fields
+from starwright.sources.csv_feed import MALFORMED, NO_HEADER, bind_fields
 from starwright.plans.schema import (
     ACTIVITY_TYPE,
     FEED_FIELDS,
@@ -171,16 +171,24 @@ def quarantine_from_checked(checked: DataFrame, feed_columns: list[str]) -> Data
     return bad.select(*others, *[F.col(f"_raw_{c}").alias(c) for c in FEED_FIELDS], "reason")
 
 
+def checked_csv_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Data lines of raw CSV files with normalised fields and ``reason`` (null = accepted), stored.
+
+    Lines that do not fit their file's header are set aside first; the others pass
+    the same validation as parsed feed lines.
+    """
+    fields = bind_fields(lines, headers=headers)
+    reason = (
+        F.when(F.col(MALFORMED).isNull(), F.lit(NO_HEADER)).when(F.col(MALFORMED), F.lit(MALFORMED)).otherwise(reason_column())
+    )
+    return materialize(normalized_fields(fields).withColumn("reason", reason).drop(MALFORMED))
+
+
 def csv_feed_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw CSV lines to staging rows, plus every set-aside line with its reason.
 
-    Lines with too many fields are set aside first; the others pass the same
-    validation and cleaning as parsed feed lines. Each line's verdict is
-    computed once, in one materialised pass, and both outputs are read from it.
+    Each line's verdict is computed once, in one stored pass, and both outputs
+    are read from it.
     """
-    fields = bind_fields(lines)
-    reason = F.when(F.col(MALFORMED), F.lit(MALFORMED)).otherwise(reason_column())
-    checked = materialize(normalized_fields(fields).withColumn("reason", reason).drop(MALFORMED))
-    accepted = typed_staging(checked.where(F.col("reason").isNull()).drop("reason")).select(*STAGING_COLUMNS)
-    rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason")
-    return accepted, rejected
+    checked = checked_csv_lines(lines)
+    return staging_from_checked(checked), checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason")

@@ -144,14 +144,16 @@ def _fact(resolved: DataFrame, key: str, columns: list[str], keep: Sequence[str]
     return with_dense_key(complete, key, columns, tiebreak=LINE_KEY).select(key, *columns, *keep)
 
 
+SALES_COLUMNS = ["date_id", "car_id", "customer_id", "dealer_no", "price"]
+
+
 def fact_sales(resolver: FactResolver) -> DataFrame:
     return fact_sales_by_line(resolver).drop(*LINE_KEY)
 
 
 def fact_sales_by_line(resolver: FactResolver) -> DataFrame:
     """The sales fact with the feed line behind each row, to trace sales that ambiguous keys repeat."""
-    cols = ["date_id", "car_id", "customer_id", "dealer_no", "price"]
-    out = _fact(resolver.resolved, "sale_id", cols, keep=LINE_KEY)
+    out = _fact(resolver.resolved, "sale_id", SALES_COLUMNS, keep=LINE_KEY)
     return out.select("sale_id", *LINE_KEY, "car_id", "date_id", "customer_id", "dealer_no", "price")
 
 

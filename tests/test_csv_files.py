@@ -1,10 +1,13 @@
-"""Line numbers of text files that several tasks read."""
+"""Reading CSV files in splits, and loading the warehouse from them."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
+from starwright.plans.csv_load import QUARANTINE, load_csv_files
+from starwright.plans.schema import FEED_HEADER_TO_FIELD
 from starwright.sources.csv_feed import read_text_lines
+from starwright.sources.tables import read_published
 
 
 def test_line_numbers_do_not_depend_on_splits(spark, scratch_dir):
@@ -20,3 +23,39 @@ def test_line_numbers_do_not_depend_on_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert rows == {**{("a.csv", i + 1): line for i, line in enumerate(lines)}, ("b.csv", 1): "only", ("b.csv", 2): "two"}
+
+
+HEADER = ",".join(FEED_HEADER_TO_FIELD)
+# Made-up sales; the buyer of the second one has two incomes over both files.
+SALES = [
+    "C1,1/2/2024,Ann,1,Female,1000,North,Aurora,Ford,Ka,V6,Auto,Red,SUV,10",
+    "C2,1/3/2024,Bob,2,Male,2000,North,Aurora,Ford,Ka,V6,Auto,Red,SUV,20",
+    "C3,1/3/2024,Bob,2,Male,3000,North,Aurora,Ford,Ka,V6,Auto,Red,SUV,30",
+]
+
+
+def test_load_reports_every_file(spark, scratch_dir):
+    files = {
+        "a.csv": ["", f'"{HEADER}"', SALES[0], "", SALES[1], SALES[0] + ",extra", SALES[0].replace("1/2/2024", "2/30/2024")],
+        "b.csv": [HEADER, SALES[2]],
+        "no_header.csv": ["", SALES[0], SALES[1]],
+        "only_header.csv": [HEADER, ""],
+        "empty_lines.csv": ["", ""],
+    }
+    Path(scratch_dir, "in").mkdir()
+    for name, lines in files.items():
+        Path(scratch_dir, "in", name).write_text("\n".join(lines) + "\n")
+    report = load_csv_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    found = {r.source_file.rsplit("/", 1)[-1]: tuple(r)[1:] for r in report.collect()}
+    assert found == {
+        "a.csv": (4, 1, 1, 2, 3),
+        "b.csv": (1, 0, 0, 1, 2),
+        "no_header.csv": (2, 2, 0, 0, 0),
+        "only_header.csv": (0, 0, 0, 0, 0),
+        "empty_lines.csv": (0, 0, 0, 0, 0),
+    }
+    assert read_published(spark, f"{scratch_dir}/out", "fact_sales").count() == 5
+    aside = {(r.source_file.rsplit("/", 1)[-1], r.line_no, r.reason) for r in read_published(spark, f"{scratch_dir}/out", QUARANTINE).collect()}
+    assert aside == {
+        ("a.csv", 6, "too_many_fields"), ("a.csv", 7, "bad_date"), ("no_header.csv", 2, "no_header"), ("no_header.csv", 3, "no_header"),
+    }
