@@ -38,19 +38,31 @@ bsd 6 bsd bsd (?:style )?licen[cs]ed?
 bsd 7 redistribution redistribution and use in source and binary forms with or without modification are permitted
 bsd-3-clause 8 endorse neither the name of .{1,120}? may be used to endorse or promote products derived from this software
 bsd-4-clause 8 advertising all advertising materials mentioning features or use of this software must display
-gpl-3.0-or-later 9 gpl gpl ?(?:v ?)?3(?: 0)? or later
+gpl-3.0-or-later 9 gpl gpl (?:v ?)?3(?: 0)? or later
+gpl-3.0-or-later 9 gplv gplv 3(?: 0)? or later
+gpl-3.0-or-later 9 gplv3 gplv3(?: 0)? or later
+gpl-3.0-or-later 9 gpl3 gpl3(?: 0)? or later
 gpl-3.0-or-later 9 gpl gpl 3 0 plus
 gpl-3.0-or-later 9 license general public license (?:version |v ?)?3(?: 0)? or (?:any |at your option any )?later
-gpl-3.0-only 9 gpl gpl ?(?:v ?)?3(?: 0)? only
+gpl-3.0-only 9 gpl gpl (?:v ?)?3(?: 0)? only
+gpl-3.0-only 9 gplv gplv 3(?: 0)? only
+gpl-3.0-only 9 gplv3 gplv3(?: 0)? only
+gpl-3.0-only 9 gpl3 gpl3(?: 0)? only
 gpl-3.0 8 gpl gpl (?:version |v ?)?3(?: 0)?
 gpl-3.0 8 gplv3 gplv3
 gpl-3.0 8 license general public license (?:version |v ?)?3(?: 0)?
 gpl-3.0 8 gpl gnu org licenses gpl 3 0(?: html)?
-gpl-2.0-or-later 9 gpl gpl ?(?:v ?)?2(?: 0)? or later
+gpl-2.0-or-later 9 gpl gpl (?:v ?)?2(?: 0)? or later
+gpl-2.0-or-later 9 gplv gplv 2(?: 0)? or later
+gpl-2.0-or-later 9 gplv2 gplv2(?: 0)? or later
+gpl-2.0-or-later 9 gpl2 gpl2(?: 0)? or later
 gpl-2.0-or-later 9 license general public license (?:version |v ?)?2(?: 0)? or (?:any |at your option any )?later
 gpl-2.0-or-later 9 license either version 2 of the license or at your option any later version
 gpl-3.0-or-later 9 license either version 3 of the license or at your option any later version
-gpl-2.0-only 9 gpl gpl ?(?:v ?)?2(?: 0)? only
+gpl-2.0-only 9 gpl gpl (?:v ?)?2(?: 0)? only
+gpl-2.0-only 9 gplv gplv 2(?: 0)? only
+gpl-2.0-only 9 gplv2 gplv2(?: 0)? only
+gpl-2.0-only 9 gpl2 gpl2(?: 0)? only
 gpl-2.0 8 gpl gpl (?:version |v ?)?2(?: 0)?
 gpl-2.0 8 gplv2 gplv2
 gpl-2.0 8 license general public license (?:version |v ?)?2(?: 0)?

@@ -38,6 +38,10 @@ def test_base_phrases_match_brute_force():
         ("GNU Lesser General Public License v2.1", "gpl,lgpl-2.1"),
         ("the license of the general public", ""),
         ("emitting light", ""),
+        ("GPLv3 or later", "gpl-3.0-or-later"),
+        ("GPL3 or later", "gpl-3.0-or-later"),
+        ("GPLv 2 or later", "gpl-2.0-or-later"),
+        ("GPL2 only", "gpl-2.0-only"),
     ],
 )
 def test_labels(text, labels):
@@ -51,6 +55,53 @@ def test_rules_name_a_word_of_their_pattern():
         assert keyword in pattern.replace("licen[cs]e", "license")
 
 
+def spellings(pattern: str) -> list[str]:
+    """Texts that a rule's pattern accepts: every choice, and optional parts both present and left out."""
+    found, at = [""], 0
+    while at < len(pattern):
+        if pattern.startswith("(?:", at):
+            depth, end = 1, at + 3
+            while depth:
+                depth += {"(": 1, ")": -1}.get(pattern[end], 0)
+                end += 1
+            options = [text for option in choices(pattern[at + 3 : end - 1]) for text in spellings(option)]
+        elif pattern[at] == "[":
+            end = pattern.index("]", at) + 1
+            options = list(pattern[at + 1 : end - 1])
+        elif pattern.startswith(".{1,120}?", at):
+            end = at + len(".{1,120}?")
+            options = ["x"]
+        elif pattern.startswith(r"\d", at):
+            end, options = at + 2, ["1"]
+        else:
+            end, options = at + 1, [pattern[at]]
+        if pattern.startswith("?", end):
+            end, options = end + 1, [*options, ""]
+        found = [text + option for text in found for option in options]
+        at = end
+    return found
+
+
+def choices(pattern: str) -> list[str]:
+    """The parts between the bars that stand outside inner brackets."""
+    parts, depth = [""], 0
+    for c in pattern:
+        depth += {"(": 1, ")": -1}.get(c, 0)
+        if c == "|" and not depth:
+            parts.append("")
+        else:
+            parts[-1] += c
+    return parts
+
+
+def test_every_spelling_of_a_rule_is_searched():
+    for line in RULES.strip().splitlines():
+        label, _, keyword, pattern = line.split(None, 3)
+        for text in spellings(pattern):
+            assert re.fullmatch(pattern, text)
+            assert keyword in text.split(), (label, text)
+
+
 def test_contained_detections_of_no_higher_priority_are_dropped():
     outer, inner, better = Found(5, 0, 10, "outer"), Found(5, 2, 4, "inner"), Found(7, 3, 6, "better")
     assert surviving([inner, outer, better]) == [better, outer]
