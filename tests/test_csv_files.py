@@ -6,6 +6,7 @@ from pathlib import Path
 
 from starwright.plans.csv_load import QUARANTINE, load_csv_files
 from starwright.plans.schema import FEED_HEADER_TO_FIELD
+from starwright.plans.staging import csv_feed_ingest
 from starwright.sources.csv_feed import read_text_lines
 from starwright.sources.tables import read_published
 
@@ -34,6 +35,13 @@ SALES = [
 ]
 
 
+def test_lines_of_a_file_without_line_1_are_set_aside(spark):
+    rows = [("whole.csv", 1, HEADER), ("whole.csv", 2, SALES[0]), ("cut.csv", 2, SALES[1]), ("cut.csv", 3, ""), ("cut.csv", 4, SALES[2])]
+    accepted, rejected = csv_feed_ingest(spark.createDataFrame(rows, "source_file string, line_no int, line string"))
+    assert [(r.source_file, r.line_no) for r in accepted.collect()] == [("whole.csv", 2)]
+    assert {tuple(r) for r in rejected.collect()} == {("cut.csv", 2, "no_header"), ("cut.csv", 4, "no_header")}
+
+
 def test_load_reports_every_file(spark, scratch_dir):
     files = {
         "a.csv": ["", f'"{HEADER}"', SALES[0], "", SALES[1], SALES[0] + ",extra", SALES[0].replace("1/2/2024", "2/30/2024")],
