@@ -20,9 +20,7 @@ from starwright.llm.storage import run_folder, stored
 from starwright.sources.tables import read_table
 
 LEAST_QUALITY = 0.7
-# A document that shares more of its lines than this is a copy of others rather
-# than a text with boilerplate; it stays whole for the near-duplicate stage.
-MOST_DROPPED = 0.5
+ROW = "_row"
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +29,33 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.filter(quality_score(F.col("text"), model) >= LEAST_QUALITY)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with an integer of their own in ``ROW``.
+
+    This is the id. If ids repeat or are null, it is a new number, and the documents
+    are stored with it, because numbers given again could differ.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), run_folder(spark, "numbered-documents"))
+
+
+def near_copies(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """(ROW, class_id) of the numbered documents that have near duplicates."""
+    linked = link_texts(rows, id_column=ROW).filter("n_links > 0").select(ROW, "class_id")
+    return stored(linked, run_folder(spark, "near-copies"))
+
+
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that stand in ten or more of them."""
-    cleaned = drop_common_lines(docs, most_dropped=MOST_DROPPED).select(*docs.columns)
+    """All documents, without the lines that stand in ten or more of them.
+
+    Near duplicates count as one document here. So a text does not lose its
+    lines to its own copies, which the next stage reduces to one.
+    """
+    rows = numbered(spark, docs)
+    groups = near_copies(spark, rows).withColumnRenamed("class_id", "group")
+    cleaned = drop_common_lines(rows, id_column=ROW, groups=groups).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

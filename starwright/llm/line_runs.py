@@ -100,6 +100,12 @@ class LineRuns:
         return runs.groupBy("key").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= self.least).select("key")
 
 
+def _counted_keys(lines: DataFrame) -> DataFrame:
+    """One row for each key and group, and for each key and document without a group."""
+    keys = lines.select("group", F.explode("keys").alias("key"))
+    return keys.filter("group is null").union(keys.filter("group is not null").distinct()).select("key")
+
+
 def drop_common_lines(
     docs: DataFrame,
     least_docs: int = 10,
@@ -107,6 +113,7 @@ def drop_common_lines(
     batches: int = 4,
     text_column: str = "text",
     id_column: str = "doc_id",
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """The documents without the lines whose key stands in ``least_docs`` documents or more.
 
@@ -116,14 +123,21 @@ def drop_common_lines(
     dropped. Null texts become empty ones, of a single line. A document that
     would lose more than the share ``most_dropped`` of its lines keeps them all:
     below 1 this leaves copies of whole documents to a near-duplicate search.
+    ``groups`` has the integer ``group`` of ids, each listed once: a line counts once
+    for all documents of a group. Documents without a group count for themselves.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "line-runs")
-    batch = F.pmod(F.xxhash64(id_column), F.lit(batches)).cast("int").alias("batch")
-    lines = stored(docs.select(F.col(id_column).alias("id"), batch, line_keys(F.col(text_column)).alias("keys")), f"{folder}/lines", "batch")
+    lines = docs.select(F.col(id_column).alias("id"), line_keys(F.col(text_column)).alias("keys"))
+    if groups is not None:
+        lines = lines.join(groups.select(F.col(id_column).alias("id"), "group"), "id", "left")
+    # A group's documents must meet in one batch.
+    owner = F.xxhash64("id") if groups is None else F.when(F.col("group").isNull(), F.xxhash64("id")).otherwise(F.xxhash64("group"))
+    lines = stored(lines.withColumn("batch", F.pmod(owner, F.lit(batches)).cast("int")), f"{folder}/lines", "batch")
     runs = LineRuns(spark, f"{folder}/runs", least_docs)
     for number in range(batches):
-        runs.add(lines.filter(F.col("batch") == number).select(F.explode("keys").alias("key")))
+        here = lines.filter(F.col("batch") == number)
+        runs.add(here.select(F.explode("keys").alias("key")) if groups is None else _counted_keys(here))
     common = stored(runs.all_common(), f"{folder}/common")
     dropped = (
         lines.select("id", F.explode("keys").alias("key")).join(common, "key").groupBy("id").agg(F.collect_set("key").alias("_line_keys"))

@@ -56,6 +56,15 @@ def test_copies_of_whole_documents_can_stay(spark):
     assert [r.text for r in found] == [*["menu\nsame text\nmore"] * 3, "one\ntwo"]
 
 
+@pytest.mark.parametrize("batches", [1, 5])
+def test_a_line_counts_once_for_a_group(spark, batches):
+    rows = [(i, "menu\nsame text\nmore") for i in range(4)] + [(4, "menu\none"), (5, "menu")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = spark.createDataFrame([(i, 0) for i in range(4)], "doc_id long, group long")
+    found = drop_common_lines(docs, least_docs=3, batches=batches, groups=groups).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [*["same text\nmore"] * 4, "one", ""]
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (None, "a")], "doc_id long, text string")
     assert {(r.doc_id, r.text) for r in drop_common_lines(docs, least_docs=3).collect()} == {(1, "b"), (None, "")}

@@ -27,6 +27,16 @@ def test_stages_keep_the_columns_and_clean_documents(spark, small):
     assert single.filter("text <> ''").groupBy("text").count().filter("count > 1").count() == 0
 
 
+def test_shared_lines_go_whatever_their_share_and_copies_keep_theirs(spark, tiny):
+    mostly_shared = [(i, f"Home and contact\nAll news of today\nstory {i} tells of its own town and people") for i in range(12)]
+    # Ids that repeat or are missing.
+    copies = [(i, "a notice that was sent\nto a dozen places at once") for i in [*range(20, 26), *[26] * 3, *[None] * 3]]
+    docs = spark.createDataFrame(mostly_shared + copies, "doc_id long, text string").withColumn("n_chars", F.char_length("text"))
+    found = own_lines(spark, docs, tiny)
+    assert sorted(r.text for r in found.filter("doc_id < 20").collect()) == sorted(text.split("\n")[2] for _, text in mostly_shared)
+    assert [r.text for r in found.filter("doc_id is null or doc_id >= 20").collect()] == [copies[0][1]] * 12
+
+
 def test_run_returns_decodable_ids(spark, odd):
     found = corpus_pipeline.run(spark, odd)
     assert found.filter(~F.col("decodes")).count() == 0 < found.count()
