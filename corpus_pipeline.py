@@ -60,9 +60,13 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates."""
-    copies = link_texts(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: that of the smallest id, or any one if no id is known."""
+    rows = numbered(spark, docs)
+    members = near_copies(spark, rows).join(rows.select(ROW, "doc_id"), ROW)
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("smallest")
+    kept = members.groupBy("class_id").agg(smallest).select(f"smallest.{ROW}")
+    copies = members.select(ROW).join(kept, ROW, "left_anti")
+    return rows.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

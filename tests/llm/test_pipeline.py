@@ -37,6 +37,14 @@ def test_shared_lines_go_whatever_their_share_and_copies_keep_theirs(spark, tiny
     assert [r.text for r in found.filter("doc_id is null or doc_id >= 20").collect()] == [copies[0][1]] * 12
 
 
+def test_one_document_stays_of_copies_with_repeated_or_missing_ids(spark, tiny):
+    texts = {"a": "one text of six short words", "b": "another text that has no number", "c": "this one is there only once", "d": "and this has another text's id"}
+    rows = [(7, "a"), (5, "a"), (5, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (5, "d")]
+    docs = spark.createDataFrame([(i, texts[t]) for i, t in rows], "doc_id long, text string")
+    found = distinct_documents(spark, docs, tiny).collect()
+    assert sorted((r.text, r.doc_id) for r in found) == sorted([(texts["a"], 5), (texts["b"], None), (texts["c"], None), (texts["d"], 5)])
+
+
 def test_run_returns_decodable_ids(spark, odd):
     found = corpus_pipeline.run(spark, odd)
     assert found.filter(~F.col("decodes")).count() == 0 < found.count()
