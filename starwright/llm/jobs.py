@@ -8,16 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.impact_search import nearest
 from starwright.llm.licenses import scan_licenses
 from starwright.llm.line_runs import drop_common_lines
 from starwright.llm.metric_join import link_vectors
 from starwright.llm.mixing import mix_sources, source_rates
+from starwright.llm.phrases import mine_phrases
 from starwright.llm.pieces import encode_documents
 from starwright.llm.quality import judge_quality, train_quality
 from starwright.llm.repetition import judge_repetition
 from starwright.llm.shingle_join import link_texts
 from starwright.llm.storage import run_folder, stored
 from starwright.llm.token_counts import count_tokens
+from starwright.llm.whitening import whiten
 from starwright.sources.tables import read_table
 
 
@@ -86,3 +89,19 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of every document, from a model trained on the labelled ones."""
     docs = read_table(spark, folder, "documents")
     return judge_quality(docs, train_quality(docs, read_table(spark, folder, "labels")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings of highest inner product for every fiftieth one."""
+    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four whitened components of largest variance of every embedding."""
+    found = whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language of the documents."""
+    return mine_phrases(read_table(spark, folder, "documents"))
