@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 import sentencepiece
 
 from starwright.llm import token_counts
@@ -17,9 +18,17 @@ def test_counts_match_the_library():
     assert found.tolist() == [len(library.encode(t)) for t in texts]
 
 
+@pytest.mark.parametrize("chunk", [1, 3, 16])
+def test_chunk_maps_compose(monkeypatch, chunk):
+    monkeypatch.setattr(token_counts, "CHUNK", chunk)
+    library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary())
+    texts = ["=" * 1000, "a" * 777, "ab" * 500, "日本語" * 99, "the" * 300 + "é😀" * 20] + random_texts(60) + ["".join(random_texts(40)).replace(" ", "")]
+    found = token_counts.Counter(vocabulary())([t.encode() for t in texts])
+    assert found.tolist() == [len(library.encode(t)) for t in texts]
+
+
 def test_counts_survive_a_full_memory(monkeypatch):
-    monkeypatch.setattr(token_counts, "MOST_STATES", 5)
-    monkeypatch.setattr(token_counts, "MOST_CHUNKS", 5)
+    monkeypatch.setattr(token_counts, "MOST_WORDS", 5)
     counter = token_counts.Counter(vocabulary())
     texts = [t.encode() for t in random_texts(20)]
     assert [counter([t])[0] for t in texts] == token_counts.Counter(vocabulary())(texts).tolist()
