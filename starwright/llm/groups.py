@@ -22,7 +22,12 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], id_column: str, most: int) -
     """
     blocks = F.ceil(F.col("rows") / most)
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select(*keys, blocks.alias("blocks"))
-    placed = rows.join(sizes, list(keys)).withColumn("block", F.pmod(F.xxhash64(id_column), "blocks").cast("int"))
+    return dealt(rows.join(sizes, list(keys)), id_column)
+
+
+def dealt(rows: DataFrame, id_column: str) -> DataFrame:
+    """Deals rows of groups of known numbers of ``blocks`` out, as ``in_blocks`` says."""
+    placed = rows.withColumn("block", F.pmod(F.xxhash64(id_column), "blocks").cast("int"))
     paired = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)).alias("other"))
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
 
@@ -30,6 +35,8 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], id_column: str, most: int) -
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], list[tuple]], schema: str) -> DataFrame:
     """Calls ``function`` once for each group of equal integer ``keys``; it returns result rows of ``schema``.
 
+    A row that is alone in its group has nothing to be compared with and is left out.
+
     Many small groups travel in one Arrow batch, and only the group at the end
     of a batch is held back until the next one.
     """
@@ -61,7 +68,10 @@ def _bounds(table: pa.Table, keys: Sequence[str]) -> list[int]:
 
 
 def _results(table: pa.Table, bounds: list[int], function: Callable, kind: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = [row for start, end in zip(bounds[:-1], bounds[1:]) for row in function(table.slice(start, end - start))]
+    places = np.array(bounds)
+    several = np.flatnonzero(np.diff(places) > 1)
+    spans = zip(places[several].tolist(), places[several + 1].tolist(), strict=True)
+    rows = [row for start, end in spans for row in function(table.slice(start, end - start))]
     if rows:
         columns = [pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), kind, strict=True)]
         yield pa.RecordBatch.from_arrays(columns, schema=kind)

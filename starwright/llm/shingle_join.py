@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.components import connected
-from starwright.llm.groups import in_blocks, map_groups, roots
+from starwright.llm.groups import dealt, in_blocks, map_groups, roots
 from starwright.llm.storage import run_folder, stored
 from starwright.llm.texts import per_text, struct_of
 
@@ -110,22 +110,24 @@ def text_sketch(text: Column, runs: int) -> Column:
     return per_text(lambda: _sketch(runs), "struct<same: binary, paths: array<bigint>, sketch: binary>")(text)
 
 
-def buckets(rows: DataFrame, small: int) -> DataFrame:
-    """(bucket, id, sketch): splits buckets of over ``small`` rows on up to the last level.
+def buckets(rows: DataFrame, small: int, most: int) -> DataFrame:
+    """(bucket, id, sketch, blocks): splits buckets of over ``small`` rows on up to the last level.
 
-    ``rows`` has one row for each id and run, with an array ``path`` of the
-    bucket on each level.
+    ``rows`` has one row for each id and run, with its bucket on each level in the
+    columns path0, path1 and so on. ``blocks`` is one for every ``most`` rows of a bucket.
     """
-    done = None
+    bucket, blocks = F.lit(None), F.lit(1)
+    large = F.lit(True)
+    # Only the sizes of large buckets are joined to the rows, which stay where they are if these are few.
+    placed = rows
     for level in range(LEVELS):
-        here = rows.withColumn("bucket", F.col("path")[level])
-        if level < LEVELS - 1:
-            large = here.groupBy("bucket").count().filter(F.col("count") > small).select("bucket")
-            rows = here.join(large, "bucket", "left_semi").drop("bucket")
-            here = here.join(large, "bucket", "left_anti")
-        here = here.select("bucket", "id", "sketch")
-        done = here if done is None else done.union(here)
-    return done
+        path, size = f"path{level}", f"size{level}"
+        sizes = rows.groupBy(path).agg(F.count(F.lit(1)).alias(size)).filter(F.col(size) > small)
+        placed = placed.join(sizes, path, "left")
+        bucket = F.when(large, F.col(path)).otherwise(bucket)
+        large = large & F.col(size).isNotNull()
+        blocks = F.ceil(F.col(size) / most).cast("int")
+    return placed.select(bucket.alias("bucket"), "id", "sketch", F.when(large, blocks).otherwise(1).alias("blocks"))
 
 
 def _alike(least: int):
@@ -212,11 +214,11 @@ def link_texts(
         rows.filter("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), one).select("same", "id", "copies", "one.*"),
         f"{folder}/different",
     )
-    paths = F.array(*[F.array(*[F.col("paths")[run * LEVELS + level] for level in range(LEVELS)]) for run in range(runs)])
-    split = buckets(different.select("id", "sketch", F.explode(paths).alias("path")), SMALL_BUCKET)
+    path = lambda run: F.struct(*[F.col("paths")[run * LEVELS + level].alias(f"path{level}") for level in range(LEVELS)])
+    split = buckets(different.select("id", "sketch", F.inline(F.array(*map(path, range(runs))))), SMALL_BUCKET, BUCKET_BLOCK)
     # Four standard errors below the threshold.
     least = math.floor(SKETCH * similarity - 4 * math.sqrt(SKETCH * similarity * (1 - similarity)))
-    likely = map_groups(in_blocks(split, ["bucket"], "id", BUCKET_BLOCK), ["bucket", "low", "high"], _alike(least), "a bigint, b bigint")
+    likely = map_groups(dealt(split, "id"), ["bucket", "low", "high"], _alike(least), "a bigint, b bigint")
     groups = connected(likely, f"{folder}/likely").withColumnRenamed("node", "id")
     members = groups.join(different.select("id", "copies"), "id")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -51,3 +51,15 @@ def test_empty_table_and_clashing_names(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 1), (1, "a b c d e f", 1)], "doc_id long, text string, class_id int")
     assert [tuple(r) for r in link_texts(docs).collect()] == [(1, 1, 1, True)] * 2
     assert link_texts(docs.limit(0)).count() == 0
+
+
+def test_default_setting_finds_pairs_near_the_threshold(spark):
+    """Pairs of made-up texts with a similarity of 0.8 or slightly more."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(1000):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(94)]
+        # Of 90 shingles, a copy that lacks the last ten words has 80, one with ten new words at its end shares 80 of 100.
+        texts += [" ".join(base), " ".join(base[:84] + [f"v{rng.randrange(10**6)}" for _ in range(10)])]
+    found = link_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).filter("n_links = 1").count()
+    assert found >= 0.98 * len(texts)
