@@ -6,8 +6,8 @@ stripes of a prefix meet in one task, which adds them element by element. One su
 table holds all that scoring needs: an element is the count of a phrase and of the
 first or the remaining words of longer ones, the stripe of the empty prefix adds up to
 all words, and the largest element of a prefix says whether a longer phrase
-takes its place. A long stripe is cut by its next words into parts that are
-merged apart, so a very common prefix is spread over tasks.
+takes its place. The stripe of a prefix of very common words is cut by its next words into
+parts that are merged apart, so it is spread over tasks.
 
 A phrase is never more frequent than a part of it. So words are counted first,
 then pairs of frequent words, then longer phrases of frequent pairs. Tasks know
@@ -34,9 +34,11 @@ BREAK = b"."  # stands for all of them, so no word contains it
 NORMAL = bytes.maketrans(bytes(range(65, 91)) + PIECE_ENDS, bytes(range(97, 123)) + BREAK * len(PIECE_ENDS))
 
 # Bytes of text whose phrases a task counts together before it writes stripes.
-SLICE_BYTES = 24 << 20
-# Parts that a stripe is cut into by its next words.
-PARTS = 32
+SLICE_BYTES = 16 << 20
+# Parts that a long stripe is cut into by its next words.
+PARTS = 64
+# A word with this share of all words is very common; there are at most 1,000 such words.
+VERY_COMMON = 0.001
 # The filter of frequent words and pairs has 2 to this power bits: 8 MB.
 FILTER_BITS = 26
 
@@ -61,10 +63,10 @@ def language_hash(lang: str) -> np.ndarray:
 
 
 class Frequent:
-    """Words and pairs that may be frequent, as bits at their hashes."""
+    """Words and pairs that may be frequent, as bits at their hashes, and the very common words."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def __init__(self, bits: np.ndarray, very_common: list[str]):
+        self.bits, self.very_common = bits, very_common
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         place = hashes >> np.uint64(64 - FILTER_BITS)
@@ -79,17 +81,24 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     coded = pc.ascii_split_whitespace(whole).flatten().dictionary_encode()
     words = coded.dictionary
     # The outer blanks leave empty words at both ends; these too end a piece.
-    code = np.where(pc.is_in(words, pa.array(["", "."], pa.large_string())).to_numpy(zero_copy_only=False), 0, np.arange(1, len(words) + 1))
+    ends = pc.is_in(words, pa.array(["", "."], pa.large_string())).to_numpy(zero_copy_only=False)
+    code = np.where(ends, 0, np.arange(1, len(words) + 1))
     return code[coded.indices.to_numpy()], pa.concat_arrays([pa.array([""], pa.large_string()), words])
 
 
-def _stripes(lang: str, words: pa.Array, parts: np.ndarray, at: np.ndarray, code: np.ndarray, length: int) -> pa.RecordBatch:
-    """Stripes of all phrases of ``length`` words that start at ``at``."""
+def _stripes(
+    lang: str, words: pa.Array, parts: np.ndarray, common: np.ndarray, at: np.ndarray, code: np.ndarray, length: int
+) -> pa.RecordBatch:
+    """Stripes of all phrases of ``length`` words that start at ``at``.
+
+    If all words of a prefix are ``common``, its stripe is cut into ``parts``.
+    """
     prefix = np.zeros(len(at), dtype=np.int64)
     for k in range(length - 1):
         prefix = np.unique(prefix * len(words) + code[at + k], return_inverse=True)[1]
     _, first, counts = np.unique(prefix * len(words) + code[at + length - 1], return_index=True, return_counts=True)
-    part = parts[code[at[first] + length - 1]]
+    cut = np.logical_and.reduce([common[code[at[first] + k]] for k in range(length - 1)], axis=0) if length > 1 else True
+    part = np.where(cut, parts[code[at[first] + length - 1]], 0)
     order = np.lexsort((part, prefix[first]))
     first, counts, part = first[order], counts[order], part[order]
     group = prefix[first]
@@ -122,7 +131,9 @@ def count_phrases(lang: str, texts: list[bytes], lengths: Sequence[int], frequen
     hashes = word_hashes(words.cast(pa.large_binary()).to_pylist())
     parts = (hashes % np.uint64(PARTS)).astype(np.int32)
     good = np.arange(len(words)) > 0
+    common = np.zeros(len(words), dtype=bool)
     if frequent:
+        common = pc.is_in(words, pa.array(frequent.very_common, pa.large_string())).to_numpy(zero_copy_only=False)
         good &= frequent(continued(language_hash(lang), hashes))
     going = good[code]
     for length in range(1, max(lengths) + 1):
@@ -138,7 +149,7 @@ def count_phrases(lang: str, texts: list[bytes], lengths: Sequence[int], frequen
                 going = going[:-1] & pairs[length - 2 :]
         at = np.flatnonzero(going)
         if length in lengths and len(at):
-            yield _stripes(lang, words, parts, at, code, length)
+            yield _stripes(lang, words, parts, common, at, code, length)
 
 
 def _merged(docs: DataFrame, lengths: Sequence[int], frequent: Frequent | None = None) -> DataFrame:
@@ -168,7 +179,7 @@ def _phrase(prefix: Column, following: Column) -> Column:
     return F.when(prefix == "", following).otherwise(F.concat(prefix, F.lit(" "), following))
 
 
-def _filter(phrases: DataFrame) -> Frequent:
+def _filter(phrases: DataFrame, very_common: list[str]) -> Frequent:
     """The filter of the given words and pairs; its size is fixed, however many they are."""
 
     def place(langs: pa.Array, texts: pa.Array) -> pa.Array:
@@ -185,7 +196,7 @@ def _filter(phrases: DataFrame) -> Frequent:
     rows = bits.toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
     table[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy()
-    return Frequent(table.view(np.uint64))
+    return Frequent(table.view(np.uint64), very_common)
 
 
 def mine_phrases(
@@ -213,10 +224,12 @@ def mine_phrases(
     words = stored(_merged(texts, [1]), f"{folder}/words")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     common = words.filter(F.col("count") >= least)
-    pairs = stored(_merged(texts, [2], _filter(common)).filter(F.col("count") >= least), f"{folder}/pairs")
+    everything = totals.agg(F.sum("n")).first()[0] or 0
+    very_common = [r.next for r in words.filter(F.col("count") > VERY_COMMON * everything).select("next").distinct().collect()]
+    pairs = stored(_merged(texts, [2], _filter(common, very_common)).filter(F.col("count") >= least), f"{folder}/pairs")
     known = common.union(pairs)
     if longest > 2:
-        longer = _merged(texts, range(3, longest + 1), _filter(known)).filter(F.col("count") >= least)
+        longer = _merged(texts, range(3, longest + 1), _filter(known, very_common)).filter(F.col("count") >= least)
         known = known.union(stored(longer, f"{folder}/longer"))
     phrases = known.select("lang", _phrase(F.col("prefix"), F.col("next")).alias("phrase"), "prefix", "words", "count")
     return _ranked(_scored(_lasting(phrases, subsumed_percent), phrases, totals), top)
