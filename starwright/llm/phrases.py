@@ -42,10 +42,10 @@ VERY_COMMON = 0.001
 # The filter of frequent words and pairs has 2 to this power bits: 8 MB.
 FILTER_BITS = 26
 
-STRIPE = "lang string, prefix string, words int, part int, next array<string>, counts array<bigint>"
+STRIPE = "lang string, prefix string, words int, part int, next string, counts array<int>"
 KIND = pa.schema(
     [("lang", pa.string()), ("prefix", pa.string()), ("words", pa.int32()), ("part", pa.int32())]
-    + [("next", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))]
+    + [("next", pa.string()), ("counts", pa.list_(pa.int32()))]
 )
 
 
@@ -107,15 +107,16 @@ def _stripes(
     heads = at[first[starts]]
     spelled = [words.take(pa.array(code[heads + k])) for k in range(length - 1)]
     prefixes = pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())) if spelled else pa.array([""] * len(starts))
-    following = words.take(pa.array(code[at[first] + length - 1])).cast(pa.string())
+    # One string for all next words takes less room than an array; no word contains a blank.
+    following = pc.binary_join(pa.ListArray.from_arrays(ends, words.take(pa.array(code[at[first] + length - 1])).cast(pa.string())), " ")
     return pa.RecordBatch.from_arrays(
         [
             pa.array([lang] * len(starts), pa.string()),
             prefixes.cast(pa.string()),
             pa.array(np.full(len(starts), length, dtype=np.int32)),
             pa.array(part[starts], pa.int32()),
-            pa.ListArray.from_arrays(ends, following),
-            pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())),
+            following,
+            pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32())),
         ],
         schema=KIND,
     )
@@ -171,7 +172,7 @@ def _merged(docs: DataFrame, lengths: Sequence[int], frequent: Frequent | None =
 
     # Equal prefixes and parts are together already, so adding needs no further shuffle.
     stripes = docs.mapInArrow(run, STRIPE).repartition("lang", "prefix", "part")
-    elements = stripes.select("lang", "prefix", "part", "words", F.inline(F.arrays_zip("next", "counts")))
+    elements = stripes.select("lang", "prefix", "part", "words", F.inline(F.arrays_zip(F.split("next", " ").alias("next"), "counts")))
     return elements.groupBy("lang", "prefix", "part", "next", "words").agg(F.sum("counts").alias("count")).drop("part")
 
 
