@@ -399,6 +399,17 @@ def incremental_load_gate(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))
 
 
+def overlapping_feed_loads(spark: SparkSession, folder: str, cutoff: str = "2024-07-01 00:00:00+00:00") -> DataFrame:
+    """Two loads prepared at the same time: lines received before ``cutoff``, and the others.
+
+    The second one to publish is refused and starts again from what the first published.
+    """
+    feed = _t(spark, folder, "sale_feed")
+    early = F.col("received_at") < F.lit(cutoff).cast("timestamp")
+    out = incremental.overlapping_loads(spark, [feed.where(early), feed.where(~early)], _working_copy(spark, folder))
+    return out.withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))
+
+
 # --------------------------------------------------------------------- jdbc
 
 EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -15,6 +15,7 @@ checked like a full build, with links to the merged dimensions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from starwright.plans.audits import rule_violations
 from starwright.plans.refresh import ARRIVAL_DAY, LEDGER, check_warehouse, loaded_lines
 from starwright.plans.schema import CAR_ATTRS, CUSTOMER_ATTRS, DEALER_ATTRS, TABLES, TIME_ATTRS
 from starwright.plans.warehouse import FACT_BUILDERS, TABLE_NAMES, FactResolver
-from starwright.sources.tables import current_paths, publish
+from starwright.sources.tables import OutdatedLoadError, Published, publish, published_state
 
 QUARANTINE = "feed_quarantine"
 REFUSED_QUARANTINE = "refused_load_quarantine"
@@ -125,16 +126,12 @@ def plan_incremental_load(
     return added, rejected
 
 
-class OutdatedLoadError(RuntimeError):
-    """The warehouse was published anew while a load was prepared; nothing was added."""
-
-
 @dataclass(frozen=True)
 class PlannedLoad:
     """The new rows of a load, and the published state that they were planned for."""
 
     root: str
-    paths: dict[str, list[str]]
+    state: Published
     current: dict[str, DataFrame]
     stats: dict[str, tuple[int, int]]
     added: dict[str, DataFrame]
@@ -145,18 +142,19 @@ class PlannedLoad:
         return self.current[name].select(*TABLES[name].columns).unionByName(self.added[name])
 
     def commit(self, spark: SparkSession) -> dict[str, str]:
-        """Publish the new rows, the lines set aside and the record of loaded lines together."""
-        if current_paths(spark, self.root) != self.paths:
-            raise OutdatedLoadError(f"the warehouse under {self.root} has changed since this load began")
-        return publish(spark, {**self.added, QUARANTINE: self.rejected}, self.root, mode="append")
+        """Publish the new rows, the lines set aside and the record of loaded lines together.
+
+        Raises ``OutdatedLoadError`` if anything was published since the load was planned.
+        """
+        return publish(spark, {**self.added, QUARANTINE: self.rejected}, self.root, mode="append", after=self.state.number)
 
 
 def plan_load(spark: SparkSession, feed: DataFrame, root: str) -> PlannedLoad:
     """Work out what loading the new lines of ``feed`` adds to the warehouse published under ``root``."""
-    paths = current_paths(spark, root)
-    current = {name: spark.read.parquet(*p) for name, p in paths.items() if name in TABLE_NAMES or name == LEDGER}
+    state = published_state(spark, root)
+    current = {name: spark.read.parquet(*p) for name, p in state.paths.items() if name in TABLE_NAMES or name == LEDGER}
     stats = table_stats({name: current[name] for name in TABLE_NAMES})
-    return PlannedLoad(root, paths, current, stats, *plan_incremental_load(feed, current, stats))
+    return PlannedLoad(root, state, current, stats, *plan_incremental_load(feed, current, stats))
 
 
 def incremental_warehouse_load(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
@@ -166,13 +164,44 @@ def incremental_warehouse_load(spark: SparkSession, feed: DataFrame, root: str)
     Raises ``WarehouseCheckError`` if a new row breaks a rule, and
     ``OutdatedLoadError`` if another run was published in the meantime.
     """
+    counts = load_counts(spark, checked_load(spark, feed, root))
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_added bigint")
+
+
+def checked_load(spark: SparkSession, feed: DataFrame, root: str) -> PlannedLoad:
+    """A planned load whose new rows break no rule."""
     load = plan_load(spark, feed, root)
     dims = {name: load.merged(name) for name in TABLE_NAMES if name.startswith("dim_")}
     check_warehouse({name: load.added[name] for name in TABLE_NAMES}, dims)
+    return load
+
+
+def load_counts(spark: SparkSession, load: PlannedLoad) -> list[tuple[str, int, int]]:
+    """Commits a load; returns each table's name, rows before and rows added."""
     written = load.commit(spark)
     new_rows = table_stats({name: spark.read.parquet(written[name]) for name in TABLE_NAMES})
-    counts = [(name, load.stats[name][0], new_rows[name][0]) for name in TABLE_NAMES]
-    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_added bigint")
+    return [(name, load.stats[name][0], new_rows[name][0]) for name in TABLE_NAMES]
+
+
+def overlapping_loads(spark: SparkSession, feeds: Sequence[DataFrame], root: str) -> DataFrame:
+    """Load several feeds that are prepared at the same time, and publish them one after the other.
+
+    All loads are planned on the same published state. The first one to be
+    committed wins its number in the log; each later one is refused, changes
+    nothing and is planned again on the state that it then finds. Returns one row
+    per load and table: load_no (from 1), table_name, rows_before and rows_added.
+    """
+    prepared = [checked_load(spark, feed, root) for feed in feeds]
+    found = []
+    for number, (feed, load) in enumerate(zip(feeds, prepared, strict=True), 1):
+        counts = None
+        while counts is None:
+            try:
+                counts = load_counts(spark, load)
+            except OutdatedLoadError:
+                load = checked_load(spark, feed, root)
+        found += [(number, *row) for row in counts]
+    return spark.createDataFrame(found, "load_no int, table_name string, rows_before bigint, rows_added bigint")
 
 
 def gated_warehouse_load(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:

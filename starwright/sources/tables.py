@@ -1,18 +1,25 @@
 """Reading source tables and publishing warehouse tables as Parquet.
 
 Publishing writes every table of a run into its own new folder and only then
-commits them with a single manifest write, in a folder of the run's own, so
-jobs that publish at the same time do not disturb each other. Readers resolve a
-table through the latest manifest entry, so they never see a half-written
-run, and a failed or stopped run leaves the previously published tables
-readable and unchanged. Rerunning simply publishes a new run.
+commits them together, as the next entry of a numbered log. An entry is a file that
+appears whole or not at all and never replaces another one, so of two jobs only one
+gets a number. A job whose tables build on a certain state takes the number
+right after it or fails; others take the next free one. Readers resolve a table
+through the log, so they never see a half-written run, and a failed or stopped
+run leaves the previously published tables readable and unchanged.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import threading
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,22 +34,73 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _commit(spark: SparkSession, root: str, run_id: str, paths: Mapping[str, str], mode: str) -> None:
-    entries = spark.createDataFrame(
-        [(run_id, name, path, mode) for name, path in paths.items()],
-        "run_id string, table_name string, path string, mode string",
-    ).withColumn("published_at", F.current_timestamp())
-    entries.coalesce(1).write.json(f"{root.rstrip('/')}/{MANIFEST}/{run_id}")
+class OutdatedLoadError(RuntimeError):
+    """Something was published since the state that a job builds on; the job published nothing."""
+
+
+@dataclass(frozen=True)
+class Published:
+    """A published state: the number of its last log entry, and the folders that make up each table."""
+
+    number: int
+    paths: dict[str, list[str]]
+
+
+def _last_number(spark: SparkSession, folder: str) -> int:
+    """The highest number in the log, 0 without entries."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+    return max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
+
+
+# Local disks check for an existing target just before renaming, so threads take turns.
+_turn = threading.Lock()
+
+
+def _add_entry(spark: SparkSession, folder: str, number: int, run_id: str, text: str) -> bool:
+    """Writes log entry ``number`` unless there is one."""
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    draft, entry = fs.Path(f"{folder}/.{run_id}-{number}"), fs.Path(f"{folder}/{number:020d}.json")
+    files = draft.getFileSystem(conf)
+    out = files.create(draft)
+    out.write(text.encode())
+    out.close()
+    never_replace = spark._sc._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    try:
+        with _turn:
+            fs.FileContext.getFileContext(files.getUri(), conf).rename(draft, entry, never_replace)
+    except Py4JJavaError as error:
+        files.delete(draft, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def _commit(spark: SparkSession, root: str, run_id: str, paths: Mapping[str, str], mode: str, after: int | None = None) -> None:
+    """Adds a run to the log: right after entry ``after``, or else at its end."""
+    folder = f"{root.rstrip('/')}/{MANIFEST}"
+    now = datetime.now(timezone.utc).isoformat()
+    number = _last_number(spark, folder) + 1 if after is None else after + 1
+    while True:
+        rows = [{"number": number, "run_id": run_id, "table_name": n, "path": p, "mode": mode, "published_at": now} for n, p in paths.items()]
+        if _add_entry(spark, folder, number, run_id, "".join(json.dumps(row) + "\n" for row in rows)):
+            return
+        if after is not None:
+            raise OutdatedLoadError(f"the tables under {root} have changed since this load began")
+        number += 1
 
 
 def publish(
-    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, run_id: str | None = None, mode: str = "replace"
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, run_id: str | None = None, mode: str = "replace", after: int | None = None
 ) -> dict[str, str]:
     """Write ``tables`` under ``root`` as one run and commit them together.
 
     With ``mode='replace'`` each table's new folder replaces its current
-    content; with ``mode='append'`` it is added to it. The commit is a single
-    manifest write after all tables were written.
+    content; with ``mode='append'`` it is added to it. With ``after``, the
+    number of a published state, this raises ``OutdatedLoadError`` and publishes
+    nothing if anything was committed since, even while the tables were written.
     """
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
@@ -51,7 +109,7 @@ def publish(
     with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_WRITES, len(tables)))) as pool:
         for done in [pool.submit(lambda n=name: tables[n].write.mode("errorifexists").parquet(paths[n])) for name in tables]:
             done.result()
-    _commit(spark, root, run_id, paths, mode)
+    _commit(spark, root, run_id, paths, mode, after)
     return paths
 
 
@@ -60,22 +118,23 @@ def register(spark: SparkSession, root: str, paths: Mapping[str, str], run_id: s
     _commit(spark, root, run_id or new_run_id(), paths, "replace")
 
 
-def current_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Folders making up each table: its latest replacing run and every run appended after it."""
-    manifest = spark.read.schema(
-        "run_id string, table_name string, path string, mode string, published_at timestamp"
-    ).option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/{MANIFEST}")
-    entries = sorted(
-        (r["table_name"], r["run_id"], r["path"], r["mode"])
-        for r in manifest.select("table_name", "run_id", "path", "mode").collect()
-    )
+def published_state(spark: SparkSession, root: str) -> Published:
+    """What is published now: each table's latest replacing run and every run appended after it."""
+    log = spark.read.schema("number bigint, run_id string, table_name string, path string, mode string")
+    entries = log.option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/{MANIFEST}").collect()
     out: dict[str, list[str]] = {}
-    for name, _, path, mode in entries:
-        if mode == "replace" or name not in out:
-            out[name] = [path]
+    # Entries without a number are from before the log had numbers.
+    for entry in sorted(entries, key=lambda e: (e.number or 0, e.run_id, e.table_name)):
+        if entry.mode == "replace" or entry.table_name not in out:
+            out[entry.table_name] = [entry.path]
         else:
-            out[name].append(path)
-    return out
+            out[entry.table_name].append(entry.path)
+    return Published(max((e.number or 0 for e in entries), default=0), out)
+
+
+def current_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Folders making up each table now."""
+    return published_state(spark, root).paths
 
 
 def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
