@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.keys import materialize
-from starwright.plans import audits, changes, feed_reports, incremental, learning, refresh, repair, reports, staging, warehouse
+from starwright.plans import audits, changes, feed_reports, incremental, learning, refresh, repair, reports, staging, summaries, versioned, warehouse
 from starwright.plans.schema import TABLES
 from starwright.session import new_run_id, warehouse_dir
 from starwright.sources import csv_feed, jdbc
@@ -410,6 +410,22 @@ def overlapping_feed_loads(spark: SparkSession, folder: str, cutoff: str = "2024
     return out.withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))
 
 
+def report_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The eleven reports after loading the feed, from summaries that only the loaded rows updated."""
+    root = _working_copy(spark, folder)
+    summaries.start_summaries(spark, root)
+    incremental.incremental_warehouse_load(spark, _t(spark, folder, "sale_feed"), root)
+    return summaries.read_reports(spark, root)
+
+
+def versioned_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every priced sale once, with the income valid on its date; writes the income versions and the sales."""
+    staged = materialize(staging.clean_sales(_t(spark, folder, "sale_feed"), keep_received_at=True))
+    history = materialize(feed_reports.customer_income_history(staged))
+    tables = {"customer_income_history": history, "versioned_sales": versioned.versioned_sales(staged, history)}
+    return spark.read.parquet(publish(spark, tables, tables_root(spark))["versioned_sales"])
+
+
 # --------------------------------------------------------------------- jdbc
 
 EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

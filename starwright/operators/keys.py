@@ -38,7 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _ranged(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def range_tagged(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Range-partition and sort ``df`` (ascending, nulls last) and tag rows with partition and position.
 
     Both tags are computed in the task that receives the sorted partition, so
@@ -70,7 +70,7 @@ def with_dense_key(df: DataFrame, key: str, order_by: Sequence[Column | str], ti
     repeatable.
     """
     columns = df.columns
-    stored = materialize(_ranged(df, list(order_by) + list(tiebreak)))
+    stored = materialize(range_tagged(df, list(order_by) + list(tiebreak)))
     totals = {r[0]: r[1] for r in stored.groupBy("_rk_pid").count().collect()}  # one row per partition
     return stored.select((_offsets_by_pid(totals) + F.col("_rk_pos") + F.lit(1)).alias(key), *columns)
 
@@ -88,7 +88,7 @@ def with_running_total(
     size), and earlier partitions contribute a literal offset.
     """
     weight = F.col(weight) if isinstance(weight, str) else weight
-    stored = materialize(_ranged(df.withColumn("_rt_w", weight), order_by))
+    stored = materialize(range_tagged(df.withColumn("_rt_w", weight), order_by))
     sums = {r[0]: int(r[1] or 0) for r in stored.groupBy("_rk_pid").agg(F.sum("_rt_w")).collect()}  # one row per partition
     w = Window.partitionBy("_rk_pid").orderBy("_rk_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return stored.withColumn(total, F.sum("_rt_w").over(w) + _offsets_by_pid(sums)).drop("_rt_w", "_rk_pid", "_rk_pos")

@@ -28,6 +28,7 @@ from starwright.plans import staging as stg
 from starwright.plans.audits import rule_violations
 from starwright.plans.refresh import ARRIVAL_DAY, LEDGER, check_warehouse, loaded_lines
 from starwright.plans.schema import CAR_ATTRS, CUSTOMER_ATTRS, DEALER_ATTRS, TABLES, TIME_ATTRS
+from starwright.plans.summaries import SUMMARIES, summarise
 from starwright.plans.warehouse import FACT_BUILDERS, TABLE_NAMES, FactResolver
 from starwright.sources.tables import OutdatedLoadError, Published, publish, published_state
 
@@ -144,9 +145,14 @@ class PlannedLoad:
     def commit(self, spark: SparkSession) -> dict[str, str]:
         """Publish the new rows, the lines set aside and the record of loaded lines together.
 
+        If the warehouse has report summaries, those of the new rows go with them.
         Raises ``OutdatedLoadError`` if anything was published since the load was planned.
         """
-        return publish(spark, {**self.added, QUARANTINE: self.rejected}, self.root, mode="append", after=self.state.number)
+        tables = {**self.added, QUARANTINE: self.rejected}
+        if SUMMARIES in self.state.paths:
+            links = {name: self.merged(name) for name in TABLE_NAMES if name.startswith("dim_")}
+            tables[SUMMARIES] = summarise({**self.added, **links})
+        return publish(spark, tables, self.root, mode="append", after=self.state.number)
 
 
 def plan_load(spark: SparkSession, feed: DataFrame, root: str) -> PlannedLoad:

@@ -137,6 +137,11 @@ def current_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return published_state(spark, root).paths
 
 
+def is_published(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether anything was published under ``root`` as table ``name``."""
+    return _last_number(spark, f"{root.rstrip('/')}/{MANIFEST}") > 0 and name in current_paths(spark, root)
+
+
 def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder of each table's latest replacing run (tables without appended runs)."""
     return {name: paths[-1] for name, paths in current_paths(spark, root).items()}
