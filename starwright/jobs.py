@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.keys import materialize
-from starwright.plans import audits, changes, feed_reports, incremental, learning, refresh, repair, reports, staging, summaries, versioned, warehouse
+from starwright.plans import audits, changes, feed_reports, incremental, learning, refresh, repair, reports, run_changes, staging, summaries, versioned, warehouse
 from starwright.plans.schema import TABLES
 from starwright.session import new_run_id, warehouse_dir
-from starwright.sources import csv_feed, jdbc
-from starwright.sources.tables import clustered_write, publish, read_table, register
+from starwright.sources import csv_feed, csv_types, jdbc
+from starwright.sources.tables import clustered_write, publish, published_state, read_table, register
 
 PUBLISH_FOLDER = "car_sales"
 
@@ -286,6 +286,19 @@ def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["csv_staging"])
 
 
+def csv_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and number of values of every column of the archived CSV files, found without a schema.
+
+    Writes all well-formed lines as table csv_typed and the others, with their reason, as csv_typed_quarantine.
+    """
+    headers, data = csv_types.split_lines(_t(spark, folder, "feed_lines"))
+    types = materialize(csv_types.column_types(headers, data))
+    set_aside = data.where("reason IS NOT NULL").select("source_file", "line_no", "reason")
+    typed = csv_types.typed_table(data, csv_types.table_columns(types))
+    publish(spark, {"csv_typed": typed, "csv_typed_quarantine": set_aside}, tables_root(spark))
+    return types.select("source_file", "column_name", "column_type", "value_count")
+
+
 # ------------------------------------------------------------------- audits
 
 
@@ -366,6 +379,21 @@ def warehouse_fanout_repair(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["fact_sales"])
 
 
+def warehouse_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the fan-out repair deletes, inserts or updates, as changes between two runs of one warehouse.
+
+    The repair is published over a working copy of the snapshot. The changes are
+    written with their new values, and a follower's copy is brought up to date by them.
+    """
+    root = _working_copy(spark, folder)
+    before = published_state(spark, root).number
+    publish(spark, repair.repair_fanout(_snapshot(spark, folder)), root, after=before)
+    written = run_changes.publish_changes(spark, root, before, before + 1, f"{root}_changes")
+    follower = _working_copy(spark, folder)
+    run_changes.follow(spark, follower, written)
+    return run_changes.changed_keys(written).withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))
+
+
 def clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the snapshot tables organised by their lookup columns; returns rows per table."""
     root = f"{publish_root(spark)}/clustered/{new_run_id()}"

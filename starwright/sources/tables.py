@@ -118,10 +118,12 @@ def register(spark: SparkSession, root: str, paths: Mapping[str, str], run_id: s
     _commit(spark, root, run_id or new_run_id(), paths, "replace")
 
 
-def published_state(spark: SparkSession, root: str) -> Published:
-    """What is published now: each table's latest replacing run and every run appended after it."""
+def published_state(spark: SparkSession, root: str, number: int | None = None) -> Published:
+    """Each table's latest replacing run and every run appended after it: now, or as of log entry ``number``."""
     log = spark.read.schema("number bigint, run_id string, table_name string, path string, mode string")
     entries = log.option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/{MANIFEST}").collect()
+    if number is not None:
+        entries = [e for e in entries if (e.number or 0) <= number]
     out: dict[str, list[str]] = {}
     # Entries without a number are from before the log had numbers.
     for entry in sorted(entries, key=lambda e: (e.number or 0, e.run_id, e.table_name)):
@@ -147,9 +149,9 @@ def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: paths[-1] for name, paths in current_paths(spark, root).items()}
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Current content of table ``name`` published under ``root``."""
-    paths = current_paths(spark, root)
+def read_published(spark: SparkSession, root: str, name: str, number: int | None = None) -> DataFrame:
+    """Content of table ``name`` published under ``root``: now, or as of log entry ``number``."""
+    paths = published_state(spark, root, number).paths
     if name not in paths:
         raise KeyError(f"table {name} has not been published under {root}")
     return spark.read.parquet(*paths[name])
