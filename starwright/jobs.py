@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.keys import materialize
-from starwright.plans import audits, changes, feed_reports, incremental, learning, refresh, repair, reports, run_changes, staging, summaries, versioned, warehouse
+from starwright.plans import audits, changes, feed_reports, incremental, learning, line_repair, refresh, repair, reports, run_changes, staging, summaries, versioned, warehouse
 from starwright.plans.schema import TABLES
 from starwright.session import new_run_id, warehouse_dir
 from starwright.sources import csv_feed, csv_types, jdbc
@@ -50,6 +50,13 @@ def feed_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["feed_quarantine"]).select("source_file", "line_no", "reason")
 
 
+def quarantine_repair_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the feed, then repair quarantined lines; returns every quarantined line with what became of it."""
+    root = f"{tables_root(spark)}/staging/{new_run_id()}"
+    line_repair.stage_feed(spark, _t(spark, folder, "sale_feed"), root)
+    return line_repair.repair_quarantine(spark, root)
+
+
 # ---------------------------------------------------------------- warehouse
 
 
@@ -255,6 +262,11 @@ def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed_reports.late_row_report(_t(spark, folder, "sale_feed"))
 
 
+def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's revenue grew as late feed lines arrived."""
+    return feed_reports.revenue_restatement(_t(spark, folder, "sale_feed"))
+
+
 def customer_income_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 income history per document number, written as table customer_income_history."""
     history = feed_reports.customer_income_history(staging.clean_sales(_t(spark, folder, "sale_feed"), keep_received_at=True))

@@ -78,13 +78,16 @@ def _add_entry(spark: SparkSession, folder: str, number: int, run_id: str, text:
     return True
 
 
-def _commit(spark: SparkSession, root: str, run_id: str, paths: Mapping[str, str], mode: str, after: int | None = None) -> None:
+def _commit(
+    spark: SparkSession, root: str, run_id: str, paths: Mapping[str, str], mode: str | Mapping[str, str], after: int | None = None
+) -> None:
     """Adds a run to the log: right after entry ``after``, or else at its end."""
     folder = f"{root.rstrip('/')}/{MANIFEST}"
     now = datetime.now(timezone.utc).isoformat()
+    modes = dict.fromkeys(paths, mode) if isinstance(mode, str) else mode
     number = _last_number(spark, folder) + 1 if after is None else after + 1
     while True:
-        rows = [{"number": number, "run_id": run_id, "table_name": n, "path": p, "mode": mode, "published_at": now} for n, p in paths.items()]
+        rows = [{"number": number, "run_id": run_id, "table_name": n, "path": p, "mode": modes[n], "published_at": now} for n, p in paths.items()]
         if _add_entry(spark, folder, number, run_id, "".join(json.dumps(row) + "\n" for row in rows)):
             return
         if after is not None:
@@ -93,12 +96,18 @@ def _commit(spark: SparkSession, root: str, run_id: str, paths: Mapping[str, str
 
 
 def publish(
-    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, run_id: str | None = None, mode: str = "replace", after: int | None = None
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    run_id: str | None = None,
+    mode: str | Mapping[str, str] = "replace",
+    after: int | None = None,
 ) -> dict[str, str]:
     """Write ``tables`` under ``root`` as one run and commit them together.
 
     With ``mode='replace'`` each table's new folder replaces its current
-    content; with ``mode='append'`` it is added to it. With ``after``, the
+    content; with ``mode='append'`` it is added to it; a mapping gives each
+    table's mode. With ``after``, the
     number of a published state, this raises ``OutdatedLoadError`` and publishes
     nothing if anything was committed since, even while the tables were written.
     """
@@ -162,11 +171,11 @@ def clustered_write(df: DataFrame, path: str, lookup_columns: Sequence[Sequence[
 
     Files are range-partitioned on the first column set, so each file covers a
     narrow range of it and file-level statistics skip files. Rows inside a file
-    are sorted by the second column set when there is one (else the first), so
-    row-group statistics skip row groups for lookups on that set too. The table's
-    first column, its key, splits a value that holds many rows over several files.
+    are sorted by the second column set when there is one, then by the first, so
+    the statistics of row groups and pages skip most of a file for lookups on the
+    second set, and equal values of the first lie together within one of the second.
+    The table's first column, its key, splits a value that holds many rows over several files.
     """
     first = [F.col(c).asc_nulls_last() for c in (*lookup_columns[0], df.columns[0])]
-    inner = lookup_columns[1] if len(lookup_columns) > 1 else lookup_columns[0]
-    within = [F.col(c).asc_nulls_last() for c in inner]
+    within = [F.col(c).asc_nulls_last() for columns in (*lookup_columns[1:2], lookup_columns[0]) for c in columns]
     df.repartitionByRange(*first).sortWithinPartitions(*within).write.mode(mode).parquet(path)
