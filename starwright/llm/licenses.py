@@ -70,12 +70,22 @@ def places(joined: bytes, phrase: bytes) -> Iterator[int]:
 
 
 def surviving(found: list[Found]) -> list[Found]:
-    """Detections that lie in no interval of higher priority, nor in a longer one of the same."""
+    """Detections that lie in no interval of higher priority, nor in a longer one of the same; the best first.
+
+    Priorities are taken from the highest down. Each sweeps its detections and
+    the kept ones by position: one lies in another if an earlier start reached its end.
+    """
     kept: list[Found] = []
-    for one in sorted(found, key=lambda f: (-f.priority, f.start - f.end, f.start, f.label)):
-        if not any(k.start <= one.start and one.end <= k.end for k in kept):
-            kept.append(one)
-    return kept
+    for priority in sorted({f.priority for f in found}, reverse=True):
+        level = [f for f in found if f.priority == priority]
+        furthest = 0
+        swept = []
+        for one in sorted(kept + level, key=lambda f: (f.start, -f.end, -f.priority, f.label)):
+            if one.priority > priority or one.end > furthest:
+                swept.append(one)
+            furthest = max(furthest, one.end)
+        kept = swept
+    return sorted(kept, key=lambda f: (-f.priority, f.start - f.end, f.start, f.label))
 
 
 def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float]:

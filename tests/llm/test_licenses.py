@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -112,3 +113,21 @@ def test_rows(spark):
     rows = scan_licenses(docs).orderBy("doc_id").collect()
     assert [(r.doc_id, r.n_words, r.first_word, r.labels) for r in rows] == [(1, 0, None, ""), (2, 0, None, ""), (3, 2, None, "mit"), (3, 2, None, "mit")]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_surviving_detections_match_pairwise_comparison():
+    rng = random.Random(3)
+    for _ in range(500):
+        found = [Found(rng.randint(1, 3), start := rng.randrange(12), start + rng.randint(1, 6), rng.choice("ab")) for _ in range(rng.randrange(12))]
+        kept: list[Found] = []
+        for one in sorted(found, key=lambda f: (-f.priority, f.start - f.end, f.start, f.label)):
+            if not any(k.start <= one.start and one.end <= k.end for k in kept):
+                kept.append(one)
+        assert sorted(surviving(found)) == sorted(kept)
+
+
+def test_a_long_list_of_licenses_takes_seconds():
+    began = time.monotonic()
+    found = scan(b"MIT License, " * 800_000)
+    assert found[0] == 1_600_000 and found[5] == "mit"
+    assert time.monotonic() - began < 60
