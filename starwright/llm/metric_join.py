@@ -124,12 +124,14 @@ def link_vectors(
     labels, null, empty or zero vectors and vectors with a null or non-finite
     component link with nothing; neither do vectors of different length. Ids are
     integers; rows that repeat an id with one vector count as copies of each other.
+    Rows without an id link with nothing and are kept.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "metric-join")
     vector = F.col(vector_column)
     usable = (
-        F.col(label_column).isNotNull()
+        F.col(id_column).isNotNull()
+        & F.col(label_column).isNotNull()
         & (F.size(vector) > 0)
         & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(vector, lambda x: x != 0)
@@ -166,4 +168,4 @@ def link_vectors(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
-    ).withColumn("kept", F.col(id_column) == F.col("component_id"))
+    ).withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))

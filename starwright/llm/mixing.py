@@ -71,13 +71,16 @@ def mix_sources(
 
     Rows keep all their columns. ``copy_column`` numbers a document's copies
     from 1; an input column of that name is replaced. Repeated rows of one id
-    get the same number of copies each. Sources without a rate get no copies.
+    get the same number of copies each. Rows without an id are told apart by
+    their other columns. Sources without a rate get no copies.
     """
     parts = F.greatest(F.ceil(F.col("rate") / MOST_RATE), F.lit(1))
     tables = rates.filter("rate > 0").select(
         F.col("source").alias("_mix_source"), parts.alias("_mix_parts"), _at_most(F.col("rate") / parts).alias("_mix_at_most")
     )
-    chance = lambda part: (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), part), 11) + 0.5) / float(1 << 53)
+    # Null, which a hash passes over, for rows with an id.
+    content = F.when(F.col(id_column).isNull(), F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if c != copy_column and "map<" not in kind]))
+    chance = lambda part: (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), part, content), 11) + 0.5) / float(1 << 53)
     copies = F.aggregate(
         F.sequence(F.lit(1).cast("bigint"), F.col("_mix_parts")),
         F.lit(0),
@@ -90,6 +93,6 @@ def mix_sources(
         .filter("_mix_copies > 0")
         .select(*kept, F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("_mix_copy"))
     )
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("_mix_copy"))
+    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("_mix_copy"), content)
     mixed = repeated.withColumn("_mix_place", place).repartition("_mix_place").sortWithinPartitions("_mix_place")
     return mixed.select(*kept, *([F.col("_mix_copy").alias(copy_column)] if copy_column else []))

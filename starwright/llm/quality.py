@@ -86,13 +86,15 @@ def train_quality(
     """Trains on at most ``most_rows`` labelled documents outside the held-out fold, chosen by hash.
 
     Labels are 1 for good and 0 for bad; rows with another or no label are not
-    used. Without usable labels every text scores a half.
+    used. Of documents that share an id one is used for each label. Without usable
+    labels every text scores a half.
     """
     known = labels.filter(F.col(label_column).isin(0, 1) & ~held_out(id_column)).select(F.col(id_column).alias("_label_id"), F.col(label_column).alias("_label"))
     sample = known.orderBy(F.xxhash64("_label_id"), "_label_id", "_label").limit(most_rows)
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     joined = texts.join(F.broadcast(sample), F.col("_id") == F.col("_label_id"))
-    found = joined.select("_id", "_label", text_statistics(F.col("_text")).alias("row")).toPandas().sort_values(["_id", "_label"])
+    described = joined.select("_id", "_label", text_statistics(F.col("_text")).alias("row"))
+    found = described.groupBy("_id", "_label").agg(F.min("row").alias("row")).toPandas().sort_values(["_id", "_label"])
     rows = np.array(found["row"].tolist(), dtype=np.float64).reshape(-1, STATISTICS)
     return train(rows, found["_label"].to_numpy(dtype=np.float64))
 

@@ -60,3 +60,9 @@ def test_links_match_all_pairs(spark, cell_rows, block_rows, dims):
 
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_without_an_id_link_with_nothing(spark):
+    rows = [[None, [1.0, 0.0], 1, "x"], [None, [1.0, 0.001], 1, "x"], [3, [1.0, 0.0], 1, "x"], [2, [1.0, 0.002], 1, "x"]]
+    found = sorted(map(tuple, link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
+    assert found == [(2, 1, 2, True), (3, 1, 2, False), (None, 0, None, True), (None, 0, None, True)]

@@ -42,6 +42,14 @@ def test_copies_follow_the_poisson_distribution(docs, spark):
     assert mixed.exceptAll(again).count() == again.exceptAll(mixed).count() == 0
 
 
+def test_rows_without_an_id_get_copies_of_their_own(spark):
+    docs = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a").alias("source"), F.col("id").cast("string").alias("text"))
+    mixed = mix_sources(docs, spark.createDataFrame([("a", 1.0)], "source string, rate double"))
+    counts = {r.n: r["count"] for r in mixed.groupBy("text").agg(F.count("*").alias("n")).groupBy("n").count().collect()}
+    for n in range(1, 4):
+        assert counts[n] / 4000 == pytest.approx(math.exp(-1) / math.factorial(n), abs=0.03)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a", 1), (1, None, 2), (1, None, 2), (2, "b", 3)], "doc_id long, source string, copy int")
     rates = spark.createDataFrame([("a", 5.0), (None, 30.0)], "source string, rate double")

@@ -43,3 +43,12 @@ def test_odd_rows(spark):
     assert [r.score for r in judge_quality(docs, model).collect()] == [pytest.approx(0.5)] * 4
     assert judge_quality(docs.limit(0), model).count() == 0
     assert docs.select(quality_score(F.col("text"), model)).count() == 4
+
+
+def test_repeated_ids_do_not_enlarge_the_training_rows(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("starwright.llm.quality.train", lambda rows, classes: seen.append(len(rows)))
+    docs = spark.range(3000).select((F.col("id") % 3).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = spark.createDataFrame([(i, 1) for i in range(3)], "doc_id long, quality int")
+    train_quality(docs, labels)
+    assert seen[0] <= 3
