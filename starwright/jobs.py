@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.keys import materialize
-from starwright.plans import audits, changes, feed_reports, incremental, learning, line_repair, refresh, repair, reports, run_changes, staging, summaries, versioned, warehouse
+from starwright.plans import anonymise, audits, changes, feed_reports, incremental, learning, line_repair, refresh, repair, reports, run_changes, staging, summaries, versioned, warehouse
 from starwright.plans.schema import TABLES
 from starwright.session import new_run_id, warehouse_dir
 from starwright.sources import csv_feed, csv_types, jdbc
@@ -406,6 +406,11 @@ def warehouse_run_changes(spark: SparkSession, folder: str) -> DataFrame:
     return run_changes.changed_keys(written).withColumn("table_name", F.concat(F.lit("dw_"), F.col("table_name")))
 
 
+def inactive_customer_anonymisation(spark: SparkSession, folder: str, days: int = anonymise.INACTIVE_DAYS) -> DataFrame:
+    """Remove names and document numbers of customers without a purchase in ``days`` days from a working copy of the snapshot."""
+    return anonymise.anonymise_inactive(spark, _working_copy(spark, folder), days)
+
+
 def clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the snapshot tables organised by their lookup columns; returns rows per table."""
     root = f"{publish_root(spark)}/clustered/{new_run_id()}"
