@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from starwright.operators.keys import materialize
 from starwright.plans import anonymise, audits, changes, feed_reports, incremental, learning, line_repair, refresh, repair, reports, run_changes, staging, summaries, versioned, warehouse
-from starwright.plans.schema import TABLES
-from starwright.session import new_run_id, warehouse_dir
+from starwright.plans.schema import KEYS, TABLES
+from starwright.session import new_run_id, temporary_files, warehouse_dir
 from starwright.sources import csv_feed, csv_types, jdbc
 from starwright.sources.tables import clustered_write, publish, published_state, read_table, register
 
@@ -64,6 +64,7 @@ def _built(spark: SparkSession, folder: str) -> warehouse.Warehouse:
     return warehouse.build_warehouse(staging.clean_sales(_t(spark, folder, "sale_feed")))
 
 
+@temporary_files()
 def _build_and_write(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = _built(spark, folder).table(name)
     paths = publish(spark, {name: table}, tables_root(spark))
@@ -267,6 +268,7 @@ def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return feed_reports.revenue_restatement(_t(spark, folder, "sale_feed"))
 
 
+@temporary_files()
 def customer_income_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 income history per document number, written as table customer_income_history."""
     history = feed_reports.customer_income_history(staging.clean_sales(_t(spark, folder, "sale_feed"), keep_received_at=True))
@@ -291,6 +293,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return csv_feed.scan_fields(_t(spark, folder, "feed_lines"))
 
 
+@temporary_files()
 def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows from the raw archived CSV lines; set-aside lines are written as csv_quarantine."""
     accepted, rejected = staging.csv_feed_ingest(_t(spark, folder, "feed_lines"))
@@ -428,7 +431,7 @@ def clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
 def _working_copy(spark: SparkSession, folder: str) -> str:
     """A root of its own at which the snapshot tables are registered, so that loads leave the snapshot unchanged."""
     root = f"{publish_root(spark)}/incremental/{new_run_id()}"
-    register(spark, root, {name: f"{folder.rstrip('/')}/dw_{name}.parquet" for name in warehouse.TABLE_NAMES})
+    register(spark, root, {name: f"{folder.rstrip('/')}/dw_{name}.parquet" for name in warehouse.TABLE_NAMES}, keys=KEYS)
     return root
 
 
@@ -463,6 +466,7 @@ def report_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.read_reports(spark, root)
 
 
+@temporary_files()
 def versioned_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every priced sale once, with the income valid on its date; writes the income versions and the sales."""
     staged = materialize(staging.clean_sales(_t(spark, folder, "sale_feed"), keep_received_at=True))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.session import checkpoint_dir, new_run_id
+from starwright.session import intermediate_path
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -26,14 +26,15 @@ def _asc(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     One job computes the rows once; the result has no lineage to recompute
-    after an executor is lost, and later reads prune columns.
+    after an executor is lost, and later reads prune columns. Inside
+    ``temporary_files`` the files are deleted at its end unless they are ``lasting``.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/starwright/{new_run_id()}"
+    path = intermediate_path(spark, lasting)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

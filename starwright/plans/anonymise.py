@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starwright.operators.keys import materialize, with_dense_key
 from starwright.operators.lookup import DEFAULT_BROADCAST_ROWS, lookup, sized_broadcast
-from starwright.plans.schema import DIM_CUSTOMER, FACT_CUSTOMER_ACTIVITY, FACTS
+from starwright.plans.schema import DIM_CUSTOMER, FACT_CUSTOMER_ACTIVITY, FACTS, KEYS
+from starwright.session import temporary_files
 from starwright.sources.tables import publish, published_state, read_published
 
 INACTIVE_DAYS = 730
@@ -68,6 +69,7 @@ def replacement_numbers(marked: DataFrame, activity: DataFrame) -> DataFrame:
     return numbered.select("document_number", (F.lit(start) - F.col("_place")).cast("int").alias("_number"))
 
 
+@temporary_files()
 def anonymise_inactive(
     spark: SparkSession, root: str, days: int = INACTIVE_DAYS, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
@@ -89,7 +91,7 @@ def anonymise_inactive(
             "document_number", F.coalesce("_number", "document_number")
         )
 
-    customers = materialize(renumbered(marked, DIM_CUSTOMER.key, "anonymised").select(*marked.columns))
+    customers = materialize(renumbered(marked, DIM_CUSTOMER.key, "anonymised").select(*marked.columns), lasting=True)
     activity = renumbered(activity, FACT_CUSTOMER_ACTIVITY.key, "_number IS NOT NULL").select(*activity.columns)
-    publish(spark, {"dim_customer": customers.drop("anonymised"), FACT_CUSTOMER_ACTIVITY.name: activity}, root, after=state.number)
+    publish(spark, {"dim_customer": customers.drop("anonymised"), FACT_CUSTOMER_ACTIVITY.name: activity}, root, after=state.number, keys=KEYS)
     return customers.select("customer_id", "customer_name", "anonymised")

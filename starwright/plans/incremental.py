@@ -16,8 +16,8 @@ checked like a full build, with links to the merged dimensions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,11 @@ from starwright.operators.keys import materialize, with_dense_key
 from starwright.plans import staging as stg
 from starwright.plans.audits import rule_violations
 from starwright.plans.refresh import ARRIVAL_DAY, LEDGER, check_warehouse, loaded_lines
-from starwright.plans.schema import CAR_ATTRS, CUSTOMER_ATTRS, DEALER_ATTRS, TABLES, TIME_ATTRS
+from starwright.plans.schema import CAR_ATTRS, CUSTOMER_ATTRS, DEALER_ATTRS, KEYS, TABLES, TIME_ATTRS
 from starwright.plans.summaries import SUMMARIES, summarise
 from starwright.plans.warehouse import FACT_BUILDERS, TABLE_NAMES, FactResolver
-from starwright.sources.tables import OutdatedLoadError, Published, publish, published_state
+from starwright.session import run_together, temporary_files
+from starwright.sources.tables import OutdatedLoadError, Published, publish, published_state, run_sizes, table_sizes
 
 QUARANTINE = "feed_quarantine"
 REFUSED_QUARANTINE = "refused_load_quarantine"
@@ -43,18 +44,6 @@ _DIM_ORDER = {
 }
 
 
-def table_stats(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
-    """(row count, largest key) of every table, in a single job."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n"), F.max(TABLES[name].key).cast("bigint").alias("k")).select(F.lit(name).alias("t"), "n", "k")
-        for name, df in tables.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["t"]: (int(r["n"]), int(r["k"] or 0)) for r in union.collect()}
-
-
 def _shift_key(df: DataFrame, key: str, offset: int) -> DataFrame:
     return df.withColumn(key, F.col(key) + F.lit(offset))
 
@@ -97,7 +86,7 @@ def plan_incremental_load(
     ``current`` holds the eight tables and, when present, the ledger of lines
     loaded before; ``stats`` their row counts and largest keys, if known.
     """
-    stats = stats or table_stats({name: current[name] for name in TABLE_NAMES})
+    stats = stats or table_sizes({name: current[name] for name in TABLE_NAMES}, KEYS)
     lines = stg.distinct_lines(feed).withColumn(ARRIVAL_DAY, utc_date("received_at"))
     if LEDGER in current:
         # Copies of a line share its arrival time, so only the ledger entries of
@@ -115,14 +104,11 @@ def plan_incremental_load(
     added: dict[str, DataFrame] = {}
     dims = ("dim_time", "dim_customer", "dim_car", "dim_dealer")
     # The four dimensions, then the four facts, are numbered concurrently.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = {name: pool.submit(new_dimension_rows, staged, current[name], name, stats[name][1]) for name in dims}
-        added.update({name: f.result() for name, f in futures.items()})
-        merged = {name: current[name].select(*TABLES[name].columns).unionByName(added[name]) for name in dims}
-        resolver = FactResolver(staged, _MergedDims(merged))
-        futures = {name: pool.submit(build, resolver) for name, build in FACT_BUILDERS.items()}
-        for name, f in futures.items():
-            added[name] = _shift_key(f.result(), TABLES[name].key, stats[name][1])
+    added.update(run_together({name: partial(new_dimension_rows, staged, current[name], name, stats[name][1]) for name in dims}))
+    merged = {name: current[name].select(*TABLES[name].columns).unionByName(added[name]) for name in dims}
+    resolver = FactResolver(staged, _MergedDims(merged))
+    for name, fact in run_together({name: partial(build, resolver) for name, build in FACT_BUILDERS.items()}).items():
+        added[name] = _shift_key(fact, TABLES[name].key, stats[name][1])
     added[LEDGER] = loaded_lines(checked)
     return added, rejected
 
@@ -152,17 +138,19 @@ class PlannedLoad:
         if SUMMARIES in self.state.paths:
             links = {name: self.merged(name) for name in TABLE_NAMES if name.startswith("dim_")}
             tables[SUMMARIES] = summarise({**self.added, **links})
-        return publish(spark, tables, self.root, mode="append", after=self.state.number)
+        return publish(spark, tables, self.root, mode="append", after=self.state.number, keys=KEYS)
 
 
 def plan_load(spark: SparkSession, feed: DataFrame, root: str) -> PlannedLoad:
     """Work out what loading the new lines of ``feed`` adds to the warehouse published under ``root``."""
     state = published_state(spark, root)
     current = {name: spark.read.parquet(*p) for name, p in state.paths.items() if name in TABLE_NAMES or name == LEDGER}
-    stats = table_stats({name: current[name] for name in TABLE_NAMES})
+    # Only tables that were published without their size are read for it.
+    stats = state.sizes | table_sizes({name: current[name] for name in TABLE_NAMES if name not in state.sizes}, KEYS)
     return PlannedLoad(root, state, current, stats, *plan_incremental_load(feed, current, stats))
 
 
+@temporary_files()
 def incremental_warehouse_load(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Load the new lines of ``feed`` into the warehouse published under ``root``.
 
@@ -184,11 +172,12 @@ def checked_load(spark: SparkSession, feed: DataFrame, root: str) -> PlannedLoad
 
 def load_counts(spark: SparkSession, load: PlannedLoad) -> list[tuple[str, int, int]]:
     """Commits a load; returns each table's name, rows before and rows added."""
-    written = load.commit(spark)
-    new_rows = table_stats({name: spark.read.parquet(written[name]) for name in TABLE_NAMES})
+    load.commit(spark)
+    new_rows = run_sizes(spark, load.root, load.state.number + 1)
     return [(name, load.stats[name][0], new_rows[name][0]) for name in TABLE_NAMES]
 
 
+@temporary_files()
 def overlapping_loads(spark: SparkSession, feeds: Sequence[DataFrame], root: str) -> DataFrame:
     """Load several feeds that are prepared at the same time, and publish them one after the other.
 
@@ -210,6 +199,7 @@ def overlapping_loads(spark: SparkSession, feeds: Sequence[DataFrame], root: str
     return spark.createDataFrame(found, "load_no int, table_name string, rows_before bigint, rows_added bigint")
 
 
+@temporary_files()
 def gated_warehouse_load(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Load ``feed`` like ``incremental_warehouse_load``, but only if the whole merged warehouse keeps every rule.
 

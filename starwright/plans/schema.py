@@ -127,6 +127,7 @@ FACT_CARS = Table(
 DIMENSIONS = [DIM_TIME, DIM_CUSTOMER, DIM_CAR, DIM_DEALER]
 FACTS = [FACT_SALES, FACT_CUSTOMER_ACTIVITY, FACT_DEALERS, FACT_CARS]
 TABLES = {t.name: t for t in DIMENSIONS + FACTS}
+KEYS = {t.name: t.key for t in DIMENSIONS + FACTS}
 
 # The natural key a dimension is looked up by, and what counts as its null member.
 NATURAL_KEYS = {

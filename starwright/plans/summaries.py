@@ -62,7 +62,7 @@ def summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    return found.coalesce(1)
+    return found.repartition(1)
 
 
 def start_summaries(spark: SparkSession, root: str) -> None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starwright.operators.keys import materialize, with_dense_key
 from starwright.operators.lookup import DEFAULT_BROADCAST_ROWS, lookup
 from starwright.plans.schema import CAR_ATTRS, CUSTOMER_ATTRS, DEALER_ATTRS, TIME_ATTRS
+from starwright.session import run_together
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -203,10 +204,8 @@ class Warehouse:
 
     def tables(self, parallelism: int = 4) -> dict[str, DataFrame]:
         """All eight tables; the dimensions, then the facts, are built concurrently."""
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for group in (TABLE_NAMES[:4], TABLE_NAMES[4:]):
-                for done in [pool.submit(self.table, name) for name in group]:
-                    done.result()
+        for group in (TABLE_NAMES[:4], TABLE_NAMES[4:]):
+            run_together({name: partial(self.table, name) for name in group}, parallelism)
         return {name: self.table(name) for name in TABLE_NAMES}
 
 

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Settings every job expects: adaptive execution re-plans joins and shuffle
 # sizes from runtime statistics and splits skewed join partitions. On a large
 # cluster also set spark.sql.shuffle.partitions high (tens of thousands):
@@ -57,3 +64,41 @@ def warehouse_dir(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """A sortable, unique name for one run's output folder."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+# Folders written since the surrounding ``temporary_files`` began; None outside of one.
+_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary_folders", default=None)
+
+
+def intermediate_path(spark: SparkSession, lasting: bool = False) -> str:
+    """A new folder for an intermediate table, deleted with ``temporary_files`` unless it is ``lasting``."""
+    path = f"{checkpoint_dir(spark)}/starwright/{new_run_id()}"
+    made = _temporary.get()
+    if made is not None and not lasting:
+        made.append((spark, path))
+    return path
+
+
+@contextmanager
+def temporary_files() -> Iterator[None]:
+    """Delete the intermediate tables that were written inside, when it ends or fails.
+
+    For jobs whose results are published, so that nothing reads these tables later.
+    Use it in a ``with`` statement or as a decorator.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for spark, path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def run_together(calls: Mapping[str, Callable[[], Result]], workers: int = 4) -> dict[str, Result]:
+    """Results of independent calls whose Spark jobs overlap, so that small stages fill the cluster."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        running = {name: pool.submit(copy_context().run, call) for name, call in calls.items()}
+        return {name: call.result() for name, call in running.items()}

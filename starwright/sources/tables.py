@@ -15,18 +15,18 @@ import json
 import re
 import threading
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.session import new_run_id
+from starwright.session import new_run_id, run_together
 
 MANIFEST = "_manifest"
-PARALLEL_WRITES = 4
+LOG_ENTRY = "number bigint, run_id string, table_name string, path string, mode string, rows bigint, largest_key bigint"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,10 +40,25 @@ class OutdatedLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Published:
-    """A published state: the number of its last log entry, and the folders that make up each table."""
+    """A published state: the number of its last log entry, and the folders that make up each table.
+
+    ``sizes`` holds the row count and largest key of the tables for which the log has both.
+    """
 
     number: int
     paths: dict[str, list[str]]
+    sizes: dict[str, tuple[int, int]] = field(default_factory=dict)
+
+
+def table_sizes(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> dict[str, tuple[int, int]]:
+    """(row count, largest key) of every table, in a single job; 0 without any key."""
+    if not tables:
+        return {}
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n"), F.max(keys[name]).cast("bigint").alias("k")).select(F.lit(name).alias("t"), "n", "k")
+        for name, df in tables.items()
+    ]
+    return {r["t"]: (int(r["n"]), int(r["k"] or 0)) for r in reduce(DataFrame.unionByName, parts).collect()}  # one row per table
 
 
 def _last_number(spark: SparkSession, folder: str) -> int:
@@ -79,15 +94,27 @@ def _add_entry(spark: SparkSession, folder: str, number: int, run_id: str, text:
 
 
 def _commit(
-    spark: SparkSession, root: str, run_id: str, paths: Mapping[str, str], mode: str | Mapping[str, str], after: int | None = None
+    spark: SparkSession,
+    root: str,
+    run_id: str,
+    paths: Mapping[str, str],
+    mode: str | Mapping[str, str],
+    after: int | None = None,
+    keys: Mapping[str, str] | None = None,
 ) -> None:
     """Adds a run to the log: right after entry ``after``, or else at its end."""
+    keys = keys or {}
+    sizes = table_sizes({name: spark.read.parquet(path) for name, path in paths.items() if name in keys}, keys)
+    known = {name: {"rows": rows, "largest_key": largest} for name, (rows, largest) in sizes.items()}
     folder = f"{root.rstrip('/')}/{MANIFEST}"
     now = datetime.now(timezone.utc).isoformat()
     modes = dict.fromkeys(paths, mode) if isinstance(mode, str) else mode
     number = _last_number(spark, folder) + 1 if after is None else after + 1
     while True:
-        rows = [{"number": number, "run_id": run_id, "table_name": n, "path": p, "mode": modes[n], "published_at": now} for n, p in paths.items()]
+        rows = [
+            {"number": number, "run_id": run_id, "table_name": n, "path": p, "mode": modes[n], "published_at": now, **known.get(n, {})}
+            for n, p in paths.items()
+        ]
         if _add_entry(spark, folder, number, run_id, "".join(json.dumps(row) + "\n" for row in rows)):
             return
         if after is not None:
@@ -102,6 +129,7 @@ def publish(
     run_id: str | None = None,
     mode: str | Mapping[str, str] = "replace",
     after: int | None = None,
+    keys: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Write ``tables`` under ``root`` as one run and commit them together.
 
@@ -110,37 +138,46 @@ def publish(
     table's mode. With ``after``, the
     number of a published state, this raises ``OutdatedLoadError`` and publishes
     nothing if anything was committed since, even while the tables were written.
+    The log also keeps the row count and largest key of the tables whose key ``keys`` names.
     """
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
     paths = {name: f"{root}/{name}/run={run_id}" for name in tables}
-    # Independent writes are submitted together so their small stages overlap.
-    with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_WRITES, len(tables)))) as pool:
-        for done in [pool.submit(lambda n=name: tables[n].write.mode("errorifexists").parquet(paths[n])) for name in tables]:
-            done.result()
-    _commit(spark, root, run_id, paths, mode, after)
+    run_together({name: partial(df.write.mode("errorifexists").parquet, paths[name]) for name, df in tables.items()})
+    _commit(spark, root, run_id, paths, mode, after, keys)
     return paths
 
 
-def register(spark: SparkSession, root: str, paths: Mapping[str, str], run_id: str | None = None) -> None:
+def register(
+    spark: SparkSession, root: str, paths: Mapping[str, str], run_id: str | None = None, keys: Mapping[str, str] | None = None
+) -> None:
     """Make existing Parquet folders the current content of tables under ``root``, without copying."""
-    _commit(spark, root, run_id or new_run_id(), paths, "replace")
+    _commit(spark, root, run_id or new_run_id(), paths, "replace", keys=keys)
 
 
 def published_state(spark: SparkSession, root: str, number: int | None = None) -> Published:
     """Each table's latest replacing run and every run appended after it: now, or as of log entry ``number``."""
-    log = spark.read.schema("number bigint, run_id string, table_name string, path string, mode string")
-    entries = log.option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/{MANIFEST}").collect()
+    entries = spark.read.schema(LOG_ENTRY).option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/{MANIFEST}").collect()
     if number is not None:
         entries = [e for e in entries if (e.number or 0) <= number]
     out: dict[str, list[str]] = {}
+    sizes: dict[str, tuple[int, int] | None] = {}
     # Entries without a number are from before the log had numbers.
     for entry in sorted(entries, key=lambda e: (e.number or 0, e.run_id, e.table_name)):
-        if entry.mode == "replace" or entry.table_name not in out:
-            out[entry.table_name] = [entry.path]
+        name, size = entry.table_name, None if entry.rows is None else (entry.rows, entry.largest_key)
+        if entry.mode == "replace" or name not in out:
+            out[name], sizes[name] = [entry.path], size
         else:
-            out[entry.table_name].append(entry.path)
-    return Published(max((e.number or 0 for e in entries), default=0), out)
+            out[name].append(entry.path)
+            before = sizes[name]
+            sizes[name] = (before[0] + size[0], max(before[1], size[1])) if before and size else None
+    return Published(max((e.number or 0 for e in entries), default=0), out, {name: size for name, size in sizes.items() if size})
+
+
+def run_sizes(spark: SparkSession, root: str, number: int) -> dict[str, tuple[int, int]]:
+    """Row count and largest key of what log entry ``number`` published."""
+    entry = spark.read.schema(LOG_ENTRY).json(f"{root.rstrip('/')}/{MANIFEST}/{number:020d}.json").where("rows IS NOT NULL")
+    return {row.table_name: (row.rows, row.largest_key) for row in entry.collect()}  # one row per table
 
 
 def current_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
