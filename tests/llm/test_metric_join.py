@@ -7,9 +7,10 @@ import math
 import numpy as np
 import pytest
 
+from starwright.llm import metric_join
 from starwright.llm.components import connected
 from starwright.llm.metric_join import link_vectors
-from starwright.llm.storage import run_folder
+from starwright.llm.storage import run_folder, stored
 
 SCHEMA = "vec_id long, embedding array<float>, label int, component_id string"
 
@@ -66,3 +67,19 @@ def test_rows_without_an_id_link_with_nothing(spark):
     rows = [[None, [1.0, 0.0], 1, "x"], [None, [1.0, 0.001], 1, "x"], [3, [1.0, 0.0], 1, "x"], [2, [1.0, 0.002], 1, "x"]]
     found = sorted(map(tuple, link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
     assert found == [(2, 1, 2, True), (3, 1, 2, False), (None, 0, None, True), (None, 0, None, True)]
+
+
+def test_each_vector_is_stored_once_however_many_cells_it_is_compared_with(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [[i, [float(x) for x in np.float32(v)], i % 3, "x"] for i, v in enumerate(rng.normal(size=(600, 16)))]
+    written = {}
+
+    def count(df, path, **options):
+        table = stored(df, path, **options)
+        if "vectors" in table.columns:
+            written["blocks"] = [len(row.ids) // 8 for row in table.select("ids").collect()]
+        return table
+
+    monkeypatch.setattr(metric_join, "stored", count)
+    assert link_vectors(spark.createDataFrame(rows, SCHEMA), cell_rows=10, block_rows=50).count() == 600
+    assert sum(written["blocks"]) == 600 and max(written["blocks"]) <= 50
