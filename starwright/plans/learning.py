@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import month_index
+from starwright.operators.keys import materialize
 from starwright.operators.lookup import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 PRICE_FEATURES = ["company", "model", "engine", "transmission", "color", "body_style"]
@@ -146,8 +147,11 @@ def customer_features(
 
 
 def customer_segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """k-means segments over scaled income, spend, purchases and the preferred body style."""
-    prepared = features.fillna({"income": 0.0, "preferred_body_style": "(none)"})
+    """k-means segments over scaled income, spend, purchases and the preferred body style.
+
+    The features are stored first, as each step of the fit reads them again.
+    """
+    prepared = materialize(features.fillna({"income": 0.0, "preferred_body_style": "(none)"}))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="preferred_body_style", outputCol="_style_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_style_ix"], outputCols=["_style_oh"]),

@@ -56,3 +56,9 @@ def test_a_few_missing_years_leave_the_effect_of_the_year(spark):
     sales = spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema)
     predicted = {r.sale_id: r.predicted_price for r in learning.score_prices(learning.fit_price_model(sales), sales).collect()}
     assert 1.2 < predicted[5] / predicted[0] < 1.35
+
+
+def test_segments_read_their_features_from_storage(spark, tiny):
+    tables = [read_table(spark, tiny, f"dw_{name}") for name in ("fact_sales", "dim_customer", "dim_car")]
+    found = learning.customer_segments(learning.customer_features(*tables))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
