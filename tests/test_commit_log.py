@@ -41,10 +41,10 @@ def test_a_refresh_between_check_and_commit_refuses_the_load(spark, tiny, scratc
         class Slow(ThreadPoolExecutor):
             def __exit__(self, *error):
                 super().__exit__(*error)
-                monkeypatch.setattr("starwright.sources.tables.ThreadPoolExecutor", ThreadPoolExecutor)
+                monkeypatch.setattr("starwright.session.ThreadPoolExecutor", ThreadPoolExecutor)
                 register(session, root, {"dim_dealer": f"{tiny}/dw_dim_dealer.parquet"})
 
-        monkeypatch.setattr("starwright.sources.tables.ThreadPoolExecutor", Slow)
+        monkeypatch.setattr("starwright.session.ThreadPoolExecutor", Slow)
         return write(session, tables, root, **options)
 
     monkeypatch.setattr(incremental, "publish", late)

@@ -63,3 +63,9 @@ def test_nearest_rank_quantiles_match_a_brute_force(spark):
     for g in ("a", "b", None):
         vals = [p for k, p in data if k == g]
         assert got[g] == (len(vals), min(vals), max(vals), rank_value(vals, 0.25), rank_value(vals, 0.5), rank_value(vals, 0.9))
+
+
+def test_columns_that_only_serve_the_order_are_left_out(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), ("a", 1)], "k string, line int")
+    out = with_dense_key(df, "n", ["k"], tiebreak=["line"], drop=["line"])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "a"), (3, "b")]

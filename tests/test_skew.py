@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from starwright import oracles
+from starwright.operators.keys import materialize
 from starwright.operators.lookup import hot_keys, lookup
-from starwright.plans import staging
+from starwright.plans import staging, warehouse
 from starwright.plans.warehouse import build_warehouse
 from starwright.sources.tables import read_table
 
@@ -38,3 +39,13 @@ def test_hot_key_is_salted_and_fans_out(spark):
     out = lookup(facts, dim, ["k"], ["dim_id"], spread_by=["line"], broadcast_rows=0, hot_share=1 / 16)
     counts = {r["dim_id"]: r["count"] for r in out.groupBy("dim_id").count().collect()}
     assert counts == {1: 1500, 2: 1500, 3: 200, 4: 1, None: 299}
+
+
+def test_a_fact_built_alone_equals_that_of_the_whole_warehouse_and_stores_no_lookups(spark, tiny, monkeypatch):
+    staged = staging.clean_sales(read_table(spark, tiny, "sale_feed"))
+    whole = build_warehouse(staged).table("fact_sales")
+    stored = []
+    monkeypatch.setattr(warehouse, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    alone = build_warehouse(staged, facts=["fact_sales"]).table("fact_sales")
+    assert len(stored) == 1
+    assert alone.exceptAll(whole).count() == 0 and whole.count() == alone.count()
