@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starwright import jobs
+from starwright.plans import staging
+from starwright.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 REPORTS = [
@@ -44,3 +46,11 @@ def test_number_of_scans_and_shuffles(spark, tiny, name, scans, shuffles):
     assert plan.count("FileScan parquet") == scans
     if shuffles is not None:
         assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_fields_are_cleaned_once_before_copies_of_lines_meet(spark, tiny):
+    plan = _plan(staging.clean_sales(read_table(spark, tiny, "sale_feed")).select("document_number", "annual_income"))
+    after, before = plan.split("Exchange hashpartitioning", 1)
+    assert "trim(" in before
+    assert "trim(" not in after
+    assert "first(company" not in plan
