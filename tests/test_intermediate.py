@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from starwright.operators.keys import materialize
+from starwright.plans import staging
 from starwright.plans.incremental import incremental_warehouse_load
 from starwright.plans.refresh import warehouse_refresh
 from starwright.plans.schema import KEYS
@@ -55,3 +56,13 @@ def test_a_part_of_unknown_size_leaves_the_size_unknown(spark, scratch_dir):
     assert sizes() == {}
     publish(spark, {"t": spark.range(0)}, scratch_dir, keys={"t": "id"})
     assert sizes() == {"t": (0, 0)}
+
+
+def test_raw_fields_are_stored_for_failing_lines_only(spark, tiny):
+    feed = read_table(spark, tiny, "sale_feed")
+    checked = staging.check_lines(staging.distinct_lines(feed), keep_raw=True)
+    assert checked.where("reason IS NULL AND _raw_company IS NOT NULL").count() == 0
+    failing = checked.where("reason IS NOT NULL").select("source_file", "line_no", "_raw_date", "_raw_company")
+    delivered = feed.select("source_file", "line_no", "date", "company")
+    assert failing.count() > 0
+    assert failing.exceptAll(delivered).count() == 0
