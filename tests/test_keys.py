@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starwright.operators.aggregate import nearest_rank_quantiles
-from starwright.operators.keys import with_dense_key, with_running_total
+from starwright.operators.keys import keys_in_spans, matching_spans, with_dense_key, with_running_total
 
 rows = st.lists(
     st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.one_of(st.none(), st.sampled_from(["a", "b", "B", "é"]))),
@@ -69,3 +70,21 @@ def test_columns_that_only_serve_the_order_are_left_out(spark):
     df = spark.createDataFrame([("b", 1), ("a", 2), ("a", 1)], "k string, line int")
     out = with_dense_key(df, "n", ["k"], tiebreak=["line"], drop=["line"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "a"), (3, "b")]
+
+
+@pytest.mark.parametrize("repeated", [0, 1])
+def test_rows_numbered_by_spans_equal_those_of_a_plain_join(spark, repeated):
+    # Null has 70 keys with gaps, "a" has 20 in a row and "b" has two.
+    keys = [(None, k) for k in range(1, 101) if k % 10 < 7] + [("a", k) for k in range(101, 121)] + [("b", 137), ("b", 200)]
+    dim = spark.createDataFrame(keys + keys[:5] * repeated, "natural string, key int")
+    lines = spark.createDataFrame([("ab"[i % 3] if i % 3 < 2 else None, i % 5, i % 7) for i in range(60)], "natural string, day int, shop int")
+    joined = lines.join(dim.withColumnRenamed("natural", "n"), F.col("natural").eqNullSafe(F.col("n"))).select("shop", "key", "day")
+    spans = matching_spans(dim, "natural", "key", "keys").withColumnRenamed("natural", "n")
+    matched = lines.join(spans, F.col("natural").eqNullSafe(F.col("n")))
+    assert matched.agg(F.sum(keys_in_spans("keys"))).first()[0] == joined.count()
+
+    for order in (["shop", "key", "day"], ["key", "day", "shop"]):
+        out = with_dense_key(matched.select("shop", F.explode("keys").alias("key"), "day").repartition(4), "n", order, spans=["key"])
+        w = Window.orderBy(*order)
+        expected = joined.select(F.row_number().over(w).cast("bigint").alias("n"), "shop", "key", "day")
+        assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))

@@ -49,3 +49,20 @@ def test_a_fact_built_alone_equals_that_of_the_whole_warehouse_and_stores_no_loo
     alone = build_warehouse(staged, facts=["fact_sales"]).table("fact_sales")
     assert len(stored) == 1
     assert alone.exceptAll(whole).count() == 0 and whole.count() == alone.count()
+
+
+def test_sales_without_a_document_number_are_not_repeated_before_a_fact_is_written(spark):
+    # Made up for the test: 40 buyers without a document number, so each sale matches 40 customers.
+    feed = spark.range(40).select(
+        F.lit("a.csv").alias("source_file"), F.col("id").alias("line_no"), F.lit("1/2/2022").alias("date"),
+        F.concat(F.lit("BUYER "), F.col("id")).alias("customer_name"), F.lit(None).cast("string").alias("document_number"),
+        F.lit("Male").alias("gender"), F.lit("1000").alias("annual_income"), F.lit("C1").alias("car_ident"),
+        *[F.lit("x").alias(c) for c in ("company", "model", "engine", "transmission", "color", "body_style", "dealer_name", "dealer_region")],
+        F.lit("500").alias("price_usd"),
+    )
+    built = build_warehouse(staging.clean_sales(feed))
+    spans = built.resolver.resolved.select(F.explode("customer_ids"))
+    assert built.resolver.resolved.count() == 40 and spans.count() <= 40 * 4
+    sales = built.table("fact_sales")
+    assert sales.agg(F.count("*"), F.max("sale_id"), F.count_distinct("customer_id")).first() == (1600, 1600, 40)
+    assert {r["count"] for r in sales.groupBy("customer_id").count().collect()} == {40}
