@@ -1,10 +1,12 @@
-"""Lines delivered twice are dropped without moving the others."""
+"""Lines delivered twice are dropped without moving the others, and facts carry no file names through their lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from starwright.plans import staging
+from starwright.plans.warehouse import build_warehouse
+from starwright.sources.tables import read_table
 
 
 def test_only_copied_lines_are_shuffled(spark):
@@ -17,3 +19,9 @@ def test_only_copied_lines_are_shuffled(spark):
     assert sorted(r.line_no for r in kept) == list(range(90))
     assert all(r.found_in == r.read_in for r in kept if r.line_no >= 9)
     assert sorted(r.line_no for r in staging.distinct_lines(feed, broadcast_rows=0).collect()) == list(range(90))
+
+
+def test_resolved_sales_keep_only_the_line_columns_asked_for(spark, tiny):
+    staged = staging.clean_sales(read_table(spark, tiny, "sale_feed"))
+    assert not {"source_file", "line_no"} & set(build_warehouse(staged).resolver.resolved.columns)
+    assert "source_file" in build_warehouse(staged, keep=["source_file"]).resolver.resolved.columns
