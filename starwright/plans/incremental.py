@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import utc_date
 from starwright.operators.keys import materialize, with_dense_key
+from starwright.operators.lookup import sized_broadcast
 from starwright.plans import staging as stg
 from starwright.plans.audits import rule_violations
 from starwright.plans.refresh import ARRIVAL_DAY, LEDGER, check_warehouse, loaded_lines
@@ -78,6 +79,16 @@ def new_dimension_rows(staged: DataFrame, existing: DataFrame, name: str, max_ke
     return _shift_key(numbered, key, max_key).select(*TABLES[name].columns)
 
 
+def lines_not_loaded(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The lines that ``ledger`` lacks; they are shuffled only if it holds many of the same arrival days."""
+    # Copies of a line share its arrival time, so only the ledger entries of
+    # the arrival days present here can match; the sorted ledger files let
+    # Parquet statistics skip every other day.
+    days = [r[0] for r in lines.select(ARRIVAL_DAY).distinct().collect()]  # one value per arrival day
+    seen = ledger.where(F.col(ARRIVAL_DAY).isin(days)).select(*stg.LINE_KEY)
+    return lines.join(sized_broadcast(seen), stg.LINE_KEY, "left_anti")
+
+
 def plan_incremental_load(
     feed: DataFrame, current: dict[str, DataFrame], stats: dict[str, tuple[int, int]] | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -87,14 +98,9 @@ def plan_incremental_load(
     loaded before; ``stats`` their row counts and largest keys, if known.
     """
     stats = stats or table_sizes({name: current[name] for name in TABLE_NAMES}, KEYS)
-    lines = stg.distinct_lines(feed).withColumn(ARRIVAL_DAY, utc_date("received_at"))
+    lines = stg.without_copies(feed).withColumn(ARRIVAL_DAY, utc_date("received_at"))
     if LEDGER in current:
-        # Copies of a line share its arrival time, so only the ledger entries of
-        # the arrival days present here can match; the sorted ledger files let
-        # Parquet statistics skip every other day.
-        days = [r[0] for r in lines.select(ARRIVAL_DAY).distinct().collect()]  # one value per arrival day
-        seen = current[LEDGER].where(F.col(ARRIVAL_DAY).isin(days)).select(*stg.LINE_KEY)
-        lines = lines.join(seen, stg.LINE_KEY, "left_anti")
+        lines = lines_not_loaded(lines, current[LEDGER])
     # Every new line is validated once; staging and quarantine both read the result.
     raw = lines.drop(ARRIVAL_DAY)
     checked = materialize(stg.check_lines(lines, keep_raw=True))
